@@ -22,4 +22,4 @@ def strip_blank(text: Column) -> Column:
 
 def is_integer_text(text: Column) -> Column:
     """True when ``text`` is an optionally signed run of decimal digits."""
-    return F.coalesce(text.rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^[+-]?[0-9]+\z"), F.lit(False))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 # The exchange feeds write a day as yyyyMMdd and a clock time as HHmmssSSS
 # whose leading zero is dropped before 10:00, so 8 or 9 digits.
-FEED_DAY_PATTERN = r"^[0-9]{8}$"
-FEED_TIME_PATTERN = r"^[0-9]{8,9}$"
+FEED_DAY_PATTERN = r"^[0-9]{8}\z"
+FEED_TIME_PATTERN = r"^[0-9]{8,9}\z"
 
 
 def feed_timestamp(day: Column, time: Column) -> Column:

@@ -30,7 +30,7 @@ def canon(x):
             ts = ts.tz_convert("UTC").tz_localize(None)
         return ts.isoformat()
     if isinstance(x, dt.date):
-        return x.isoformat()
+        return dt.datetime(x.year, x.month, x.day).isoformat()
     if isinstance(x, (bool, np.bool_)):
         return str(bool(x))
     if isinstance(x, (int, np.integer)):
