@@ -60,3 +60,16 @@ def table_path(sf_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, sf_dir: str, name: str):
     """Read table ``name`` from a folder of Parquet tables."""
     return spark.read.parquet(table_path(sf_dir, name))
+
+
+def read_table_stream(spark: SparkSession, sf_dir: str, name: str, **options):
+    """Read table ``name`` of a folder of Parquet tables as a file stream.
+
+    New files of the table that appear in the folder later are picked up by
+    the running stream; ``options`` go to the reader (``maxFilesPerTrigger``).
+    """
+    schema = spark.read.parquet(table_path(sf_dir, name)).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.parquet(sf_dir)
