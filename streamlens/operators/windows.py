@@ -84,3 +84,11 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int) -> DataFra
         (F.col("last_ts") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
         "first_ts", "last_ts", "row_count",
         F.sum("row_count").over(w).alias("cumulative_count"))
+
+
+def with_arrival_time(df: DataFrame, column: str | None = None, name: str = "arrival_ts") -> DataFrame:
+    """Attach processing time: the source's own arrival column when it has one
+    (a topic's message timestamp, a feed's receive clock), else the time the
+    query runs, stamped once per query (ingestion time)."""
+    value = F.col(column).cast("timestamp") if column else F.current_timestamp()
+    return df.withColumn(name, value)

@@ -329,3 +329,13 @@ def total_traded_volume(spark: SparkSession, sf_dir: str) -> DataFrame:
     totals = ingest_with_totals(read_table(spark, sf_dir, "trades"),
                                 work_dir(spark, "trade_ingest"))
     return spark.createDataFrame([totals], TOTALS_SCHEMA)
+
+
+def trade_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Raw trade rows whose day or time cannot be read, with the reason."""
+    return ingest_trades(read_table(spark, sf_dir, "trades"))[1]
+
+
+def quote_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quote lines that cannot be parsed: line number, raw text and reason."""
+    return ingest_quotes(read_table(spark, sf_dir, "quote_lines"))[1]

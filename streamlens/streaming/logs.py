@@ -89,3 +89,24 @@ def latest_metrics(spark: SparkSession, out_dir: str) -> DataFrame:
     w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
     return (rows.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
                 .drop("_rn", "batch_id", "batch"))
+
+
+def run_log_ingest_stream(spark: SparkSession, messages: DataFrame, out_dir: str,
+                          checkpoint: str, trigger: dict | None = None):
+    """Decode the topic continuously: typed events to ``out_dir/events``,
+    undecodable messages (partition, offset, raw value, reason) to
+    ``out_dir/quarantine``, one folder per batch id."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_logs(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            (decoded.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
+                    .write.mode("overwrite").parquet(_batch(f"{out_dir}/events", batch_id)))
+            (decoded.where(F.col("reject_reason").isNotNull())
+                    .select("topic_partition", "msg_offset", "value", "reject_reason")
+                    .write.mode("overwrite").parquet(_batch(f"{out_dir}/quarantine", batch_id)))
+        finally:
+            decoded.unpersist()
+
+    writer = messages.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    return writer.foreachBatch(step).start()

@@ -61,3 +61,14 @@ def load_cells_stream(spark: SparkSession, views: DataFrame, cells_dir: str, che
     writer = decodable(views).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.foreachBatch(step).start()
+
+
+def fan_out_page_views(views: DataFrame, archive_dir: str, cells_dir: str) -> None:
+    """Read the page views once and send every row to both sinks: the
+    archive (Parquet files) and the cell loader (cells as the cell job
+    builds them)."""
+    from streamlens.sinks.fanout import write_fan_out
+    write_fan_out(views, {
+        "archive": lambda df: df.write.mode("overwrite").parquet(archive_dir),
+        "cells": lambda df: page_view_cells(df).write.mode("overwrite").parquet(cells_dir),
+    })
