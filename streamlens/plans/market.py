@@ -17,18 +17,18 @@ from streamlens.operators.joins import window_cogroup, window_join, with_window_
 from streamlens.operators.ranking import max_row_by
 from streamlens.operators.sequences import global_ordinal
 from streamlens.operators.windows import tumble
-from streamlens.session import read_table, work_dir
+from streamlens.session import read_table, spread, work_dir
 from streamlens.sources.market import TRADE_COLUMNS, ingest_quotes, ingest_trades, parse_trades
 
 ARRIVAL = ["idx", "seq"]
 
 
 def load_trades(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ingest_trades(read_table(spark, sf_dir, "trades"))[0]
+    return ingest_trades(spread(read_table(spark, sf_dir, "trades")))[0]
 
 
 def load_quotes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return ingest_quotes(read_table(spark, sf_dir, "quote_lines"))[0]
+    return ingest_quotes(spread(read_table(spark, sf_dir, "quote_lines")))[0]
 
 
 def trade_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.text import words
-from streamlens.session import read_table
+from streamlens.session import read_table, spread
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return word_counts(read_table(spark, sf_dir, "documents"))
+    return word_counts(spread(read_table(spark, sf_dir, "documents")))
 
 
 def word_count_having(spark: SparkSession, sf_dir: str) -> DataFrame:

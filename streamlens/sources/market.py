@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from streamlens.functions.text import is_integer_text, strip_blank
 from streamlens.functions.time import feed_timestamp
+from streamlens.operators.once import evaluate_once
 
 TRADE_SCHEMA = T.StructType([
     T.StructField("wind_code", T.StringType()),
@@ -44,16 +45,15 @@ def read_trade_csv(spark: SparkSession, path: str, stream: bool = False) -> Data
 
 def parse_trades(raw: DataFrame) -> DataFrame:
     """Raw trade rows plus ``trade_ts``, ``local_ts`` and ``reject_reason``."""
-    trade_ts = feed_timestamp(F.col("day"), F.col("time"))
     day_ok = F.coalesce(F.col("day").rlike(r"^[0-9]{8}\z")
                         & F.try_to_timestamp(F.col("day"), F.lit("yyyyMMdd")).isNotNull(),
                         F.lit(False))
-    reason = (F.when(~day_ok, F.lit("bad day"))
-               .when(F.col("_trade_ts").isNull(), F.lit("bad time")))
-    return (raw.withColumn("_trade_ts", trade_ts)
-               .withColumn("reject_reason", reason)
-               .withColumnRenamed("_trade_ts", "trade_ts")
-               .withColumn("local_ts", feed_timestamp(F.col("day"), F.col("local_time"))))
+    parsed = evaluate_once(raw, trade_ts=feed_timestamp(F.col("day"), F.col("time")),
+                           local_ts=feed_timestamp(F.col("day"), F.col("local_time")),
+                           _day_ok=day_ok)
+    reason = (F.when(~F.col("_day_ok"), F.lit("bad day"))
+               .when(F.col("trade_ts").isNull(), F.lit("bad time")))
+    return parsed.withColumn("reject_reason", reason).drop("_day_ok")
 
 
 def ingest_trades(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,18 +68,16 @@ def parse_quotes(lines: DataFrame) -> DataFrame:
     """Quote lines (``line_no``, ``line``) plus parsed fields and a reason."""
     fields = F.split(strip_blank(F.col("line")), ",")
     f1, f2, f3, f4 = (F.try_element_at(fields, F.lit(i)) for i in (1, 2, 3, 4))
-    code = F.when(is_integer_text(f1), F.expr("try_cast(_f1 AS BIGINT)"))
-    price = F.when(is_integer_text(f4), F.expr("try_cast(_f4 AS BIGINT)"))
-    parsed = (lines.withColumn("_fields", fields)
-                   .withColumn("_f1", f1).withColumn("_f4", f4)
-                   .withColumn("code", code)
-                   .withColumn("quote_ts", feed_timestamp(f2, f3))
-                   .withColumn("price", price))
-    reason = (F.when(F.size("_fields") < 4, F.lit("too few fields"))
+    parsed = evaluate_once(
+        lines, _n=F.size(fields),
+        code=F.when(is_integer_text(f1), f1.try_cast("bigint")),
+        quote_ts=feed_timestamp(f2, f3),
+        price=F.when(is_integer_text(f4), f4.try_cast("bigint")))
+    reason = (F.when(F.col("_n") < 4, F.lit("too few fields"))
                .when(F.col("code").isNull(), F.lit("bad code"))
                .when(F.col("quote_ts").isNull(), F.lit("bad day or time"))
                .when(F.col("price").isNull(), F.lit("bad price")))
-    return parsed.withColumn("reject_reason", reason).drop("_fields", "_f1", "_f4")
+    return parsed.withColumn("reject_reason", reason).drop("_n")
 
 
 def ingest_quotes(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
