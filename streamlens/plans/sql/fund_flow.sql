@@ -25,7 +25,7 @@ WITH tp AS (
   SELECT line_no, code, quote_ts, price FROM q1
   WHERE code IS NOT NULL AND quote_ts IS NOT NULL AND price IS NOT NULL
 ), p AS (
-  SELECT t.code, to_timestamp(floor(epoch_us(t.trade_ts) / 10000000) * 10) AS window_start, t.seq, t.trade_ts, t.price AS tp,
+  SELECT t.code, make_timestamp(CAST((floor(epoch_us(t.trade_ts) / 10000000) * 10) * 1000000 AS BIGINT)) AS window_start, t.seq, t.trade_ts, t.price AS tp,
          t.turnover, q.line_no, q.quote_ts, q.price AS qp
   FROM tr t JOIN qu q ON t.code = q.code
    AND floor(epoch_us(t.trade_ts) / 10000000) = floor(epoch_us(q.quote_ts) / 10000000)

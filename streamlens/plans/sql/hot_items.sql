@@ -6,6 +6,6 @@ WITH v AS (
   SELECT item_id, pane - i * 300 AS ws, count(*) AS view_count
   FROM v, range(12) t(i) GROUP BY ALL
 )
-SELECT to_timestamp(ws + 3600) AS window_end, rank::INT AS rank, item_id, view_count
+SELECT make_timestamp(CAST((ws + 3600) * 1000000 AS BIGINT)) AS window_end, rank::INT AS rank, item_id, view_count
 FROM (SELECT *, row_number() OVER (PARTITION BY ws ORDER BY view_count DESC, item_id) AS rank FROM c)
 WHERE rank <= 3

@@ -13,7 +13,7 @@ WITH tp AS (
   FROM tp WHERE trade_ts IS NOT NULL
 )
 SELECT code, minute_start, seq, idx, trade_ts, price, volume FROM (
-  SELECT *, to_timestamp(floor(epoch_us(trade_ts) / 60000000) * 60) AS minute_start,
-         row_number() OVER (PARTITION BY code, to_timestamp(floor(epoch_us(trade_ts) / 60000000) * 60)
+  SELECT *, make_timestamp(CAST((floor(epoch_us(trade_ts) / 60000000) * 60) * 1000000 AS BIGINT)) AS minute_start,
+         row_number() OVER (PARTITION BY code, make_timestamp(CAST((floor(epoch_us(trade_ts) / 60000000) * 60) * 1000000 AS BIGINT))
                             ORDER BY volume DESC, idx, seq) AS rn
   FROM tr) WHERE rn = 1

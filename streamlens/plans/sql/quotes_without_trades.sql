@@ -25,6 +25,6 @@ WITH tp AS (
   SELECT line_no, code, quote_ts, price FROM q1
   WHERE code IS NOT NULL AND quote_ts IS NOT NULL AND price IS NOT NULL
 )
-SELECT q.code, to_timestamp(floor(epoch_us(q.quote_ts) / 3000000) * 3) AS window_start, q.line_no, q.quote_ts, q.price
+SELECT q.code, make_timestamp(CAST((floor(epoch_us(q.quote_ts) / 3000000) * 3) * 1000000 AS BIGINT)) AS window_start, q.line_no, q.quote_ts, q.price
 FROM qu q WHERE NOT EXISTS (SELECT 1 FROM tr t WHERE q.code = t.code
   AND floor(epoch_us(t.trade_ts) / 3000000) = floor(epoch_us(q.quote_ts) / 3000000))

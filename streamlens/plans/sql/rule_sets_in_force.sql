@@ -1,6 +1,6 @@
 -- Rules of each usable version with its validity interval.
 WITH rd AS (
-  SELECT version, fetched_at, body,
+  SELECT version, timezone('UTC', fetched_at) AS fetched_at, body,
     CASE WHEN json_valid(body) AND json_type(body, '$.data') = 'ARRAY'
               AND coalesce(list_bool_and(list_transform(json_extract(body, '$.data[*]'),
                     lambda x: json_type(x) = 'OBJECT'

@@ -12,8 +12,8 @@ WITH tp AS (
   SELECT code, trade_ts, seq, idx, price, volume, turnover, bs_flag, function_code, local_ts
   FROM tp WHERE trade_ts IS NOT NULL
 ), r AS (
-  SELECT code, to_timestamp(floor(epoch_us(local_ts) / 60000000) * 60) AS window_start, volume,
-         row_number() OVER (PARTITION BY code, to_timestamp(floor(epoch_us(local_ts) / 60000000) * 60) ORDER BY idx, seq) AS k
+  SELECT code, make_timestamp(CAST((floor(epoch_us(local_ts) / 60000000) * 60) * 1000000 AS BIGINT)) AS window_start, volume,
+         row_number() OVER (PARTITION BY code, make_timestamp(CAST((floor(epoch_us(local_ts) / 60000000) * 60) * 1000000 AS BIGINT)) ORDER BY idx, seq) AS k
   FROM tr WHERE local_ts IS NOT NULL
 )
 SELECT code, window_start, (k - 1) // 10 + 1 AS chunk_no, count(*) AS row_count,

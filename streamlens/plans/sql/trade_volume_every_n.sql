@@ -12,9 +12,9 @@ WITH tp AS (
   SELECT code, trade_ts, seq, idx, price, volume, turnover, bs_flag, function_code, local_ts
   FROM tp WHERE trade_ts IS NOT NULL
 ), r AS (
-  SELECT code, to_timestamp(floor(epoch_us(trade_ts) / 60000000) * 60) AS window_start,
+  SELECT code, make_timestamp(CAST((floor(epoch_us(trade_ts) / 60000000) * 60) * 1000000 AS BIGINT)) AS window_start,
          row_number() OVER w AS k, sum(volume) OVER w AS v
-  FROM tr WINDOW w AS (PARTITION BY code, to_timestamp(floor(epoch_us(trade_ts) / 60000000) * 60) ORDER BY idx, seq
+  FROM tr WINDOW w AS (PARTITION BY code, make_timestamp(CAST((floor(epoch_us(trade_ts) / 60000000) * 60) * 1000000 AS BIGINT)) ORDER BY idx, seq
                        ROWS UNBOUNDED PRECEDING)
 )
 SELECT code, window_start, k, v::BIGINT AS volume FROM r WHERE k % 10 = 0

@@ -12,7 +12,7 @@ WITH tp AS (
   SELECT code, trade_ts, seq, idx, price, volume, turnover, bs_flag, function_code, local_ts
   FROM tp WHERE trade_ts IS NOT NULL
 ), w AS (
-  SELECT code, to_timestamp(floor(epoch_us(local_ts) / 15000000) * 15) AS window_start, sum(turnover)::BIGINT AS turnover,
+  SELECT code, make_timestamp(CAST((floor(epoch_us(local_ts) / 15000000) * 15) * 1000000 AS BIGINT)) AS window_start, sum(turnover)::BIGINT AS turnover,
          sum(volume)::BIGINT AS volume
   FROM tr WHERE local_ts IS NOT NULL AND turnover IS NOT NULL GROUP BY ALL
 )

@@ -17,8 +17,8 @@ WITH tp AS (
   SELECT code, day, min(trade_ts) AS lo, max(trade_ts) AS hi FROM d GROUP BY ALL
 ), ticks AS (
   SELECT code, day, unnest(generate_series(
-      to_timestamp(floor(epoch_us(lo) / 300000000) * 300 + 300),
-      to_timestamp(floor(epoch_us(hi) / 300000000) * 300 + 300), INTERVAL 5 MINUTE)) AS tick
+      make_timestamp(CAST((floor(epoch_us(lo) / 300000000) * 300 + 300) * 1000000 AS BIGINT)),
+      make_timestamp(CAST((floor(epoch_us(hi) / 300000000) * 300 + 300) * 1000000 AS BIGINT)), INTERVAL 5 MINUTE)) AS tick
   FROM span
 )
 SELECT k.code, k.day, k.tick, coalesce(sum(d.turnover), 0)::BIGINT AS turnover,

@@ -9,7 +9,7 @@ g AS (
 ), a AS (
   SELECT user_id, sid, min(epoch_s) AS f, max(epoch_s) AS l, count(*) AS n FROM s GROUP BY ALL
 )
-SELECT user_id, to_timestamp(f) AS session_start, to_timestamp(l + 6) AS session_end,
-       to_timestamp(f) AS first_ts, to_timestamp(l) AS last_ts, n AS row_count,
+SELECT user_id, make_timestamp(CAST((f) * 1000000 AS BIGINT)) AS session_start, make_timestamp(CAST((l + 6) * 1000000 AS BIGINT)) AS session_end,
+       make_timestamp(CAST((f) * 1000000 AS BIGINT)) AS first_ts, make_timestamp(CAST((l) * 1000000 AS BIGINT)) AS last_ts, n AS row_count,
        (sum(n) OVER (PARTITION BY user_id ORDER BY sid))::BIGINT AS cumulative_count
 FROM a
