@@ -168,3 +168,154 @@ def top_speed_stream(readings: DataFrame, metres: float = 50,
     _use_rocksdb(readings)
     return readings.groupBy("car_id").transformWithStateInPandas(
         TopOnDelta(metres, lookback_ms), TOP_SPEED_SCHEMA, "Append", "None")
+
+
+class CountWindow(StatefulProcessor):
+    """Disjoint groups of ``n`` rows per key; only full groups emit.  State
+    holds the at most ``n - 1`` pending values and the group counter."""
+
+    def __init__(self, value: str, order: Sequence[str], last: str, n: int):
+        self.value, self.order, self.last, self.n = value, list(order), last, n
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.pending = handle.getListState("pending", "v long, last long")
+        self.groups = handle.getValueState("groups", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        pdf = pdf[pdf[self.value].notna()]
+        buf = list(self.pending.get()) if self.pending.exists() else []
+        done = self.groups.get()[0] if self.groups.exists() else 0
+        out = []
+        for v, last in zip(pdf[self.value].tolist(), pdf[self.last].tolist()):
+            buf.append((int(v), int(last)))
+            if len(buf) == self.n:
+                done += 1
+                out.append((key[0], done, sum(x for x, _ in buf), buf[-1][1]))
+                buf = []
+        self.groups.update((done,))
+        if buf:
+            self.pending.put(buf)
+        else:
+            self.pending.clear()
+        yield pd.DataFrame(out, columns=["key", "group_no", "total", "last"])
+
+    def close(self) -> None:
+        pass
+
+
+def count_window_stream(stream: DataFrame, key: str, value: str, order: Sequence[str],
+                        last: str, n: int) -> DataFrame:
+    """Sum of ``value`` over each full group of ``n`` rows per key, with the
+    group's number and its last row's ``last`` column."""
+    _use_rocksdb(stream)
+    schema = T.StructType([T.StructField("key", stream.schema[key].dataType),
+                           T.StructField("group_no", T.LongType()),
+                           T.StructField("total", T.LongType()),
+                           T.StructField("last", T.LongType())])
+    return stream.groupBy(key).transformWithStateInPandas(
+        CountWindow(value, order, last, n), schema, "Append", "None")
+
+
+class BetweenMarkers(StatefulProcessor):
+    """At each marker row, the values since the previous marker (if any)."""
+
+    def __init__(self, value: str, order: Sequence[str], marker: str, stamp: str):
+        self.value, self.order, self.marker, self.stamp = value, list(order), marker, stamp
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.since = handle.getListState("since", "v long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        buf = [r[0] for r in self.since.get()] if self.since.exists() else []
+        out = []
+        for is_marker, v, stamp in zip(pdf[self.marker].tolist(), pdf[self.value].tolist(),
+                                       pdf[self.stamp].tolist()):
+            if is_marker:
+                if buf:
+                    out.append((key[0], None if pd.isna(stamp) else int(stamp), int(v),
+                                list(buf), len(buf)))
+                buf = []
+            else:
+                buf.append(int(v))
+        if buf:
+            self.since.put([(x,) for x in buf])
+        else:
+            self.since.clear()
+        yield pd.DataFrame(out, columns=["key", "marker_stamp", "marker_value", "items",
+                                         "item_count"])
+
+    def close(self) -> None:
+        pass
+
+
+def between_markers_stream(stream: DataFrame, key: str, value: str, order: Sequence[str],
+                           marker: str, stamp: str) -> DataFrame:
+    """Streaming form of the between-markers job; ``marker`` is a boolean column."""
+    _use_rocksdb(stream)
+    schema = T.StructType([T.StructField("key", stream.schema[key].dataType),
+                           T.StructField("marker_stamp", T.LongType()),
+                           T.StructField("marker_value", T.LongType()),
+                           T.StructField("items", T.ArrayType(T.LongType())),
+                           T.StructField("item_count", T.IntegerType())])
+    return stream.groupBy(key).transformWithStateInPandas(
+        BetweenMarkers(value, order, marker, stamp), schema, "Append", "None")
+
+
+class EveryNAndFinal(StatefulProcessor):
+    """Running sum after every ``n``-th row of a window, and a final row when
+    the event-time timer at the window's end fires."""
+
+    def __init__(self, value: str, order: Sequence[str], n: int, size_ms: int, final: bool):
+        self.value, self.order, self.n = value, list(order), n
+        self.size_ms, self.final = size_ms, final
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.acc = handle.getValueState("acc", "k long, total long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        k, total = self.acc.get() if self.acc.exists() else (0, 0)
+        if k == 0 and self.final:
+            start_ms = int(pd.Timestamp(key[1]).value // 1_000_000)
+            self.handle.registerTimer(start_ms + self.size_ms)
+        out = []
+        for v in pdf[self.value].tolist():
+            k += 1
+            total += int(v)
+            if k % self.n == 0:
+                out.append((key[0], key[1], k, False, total))
+        self.acc.update((k, total))
+        yield pd.DataFrame(out, columns=["code", "window_start", "k", "is_final", "volume"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        k, total = self.acc.get()
+        self.acc.clear()
+        yield pd.DataFrame([(key[0], key[1], k, True, total)],
+                           columns=["code", "window_start", "k", "is_final", "volume"])
+
+    def close(self) -> None:
+        pass
+
+
+EVERY_N_SCHEMA = T.StructType([
+    T.StructField("code", T.LongType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("k", T.LongType()), T.StructField("is_final", T.BooleanType()),
+    T.StructField("volume", T.LongType())])
+
+
+def volume_every_n_stream(trades: DataFrame, n: int = 10, size_s: int = 60,
+                          delay: str = "0 seconds", final: bool = True) -> DataFrame:
+    """Early results after every ``n``-th trade of a code's window and, with
+    ``final``, one result per window when the watermark passes its end."""
+    from pyspark.sql import functions as F
+    from streamlens.functions.time import floor_micros, micros_to_ts
+    _use_rocksdb(trades)
+    timed = (trades.withWatermark("trade_ts", delay)
+                   .withColumn("window_start",
+                               micros_to_ts(floor_micros(F.col("trade_ts"), size_s * 1_000_000))))
+    return timed.groupBy("code", "window_start").transformWithStateInPandas(
+        EveryNAndFinal("volume", ["idx", "seq"], n, size_s * 1000, final), EVERY_N_SCHEMA,
+        "Append", "EventTime" if final else "None")

@@ -5,8 +5,9 @@ import pytest
 from streamlens.operators.distinct import first_seen_rotating
 from streamlens.plans import cars, clicks
 from streamlens.streaming.jobs import batch_folder_sink, run_resumable
-from streamlens.streaming.stateful import (first_seen_rotating_stream, running_count_stream,
-                                           top_speed_stream)
+from streamlens.streaming.stateful import (between_markers_stream, count_window_stream,
+                                           first_seen_rotating_stream, running_count_stream,
+                                           top_speed_stream, volume_every_n_stream)
 from tests.oracle import rows_of, spark_pdf
 from tests.test_streaming import split_into_files
 
@@ -51,3 +52,42 @@ def test_top_speed_stream_equals_batch(spark, sf, scratch):
                scratch)
     want = cars.car_top_speed(spark, sf)
     assert rows_of(spark_pdf(got.select(*want.columns))) == rows_of(spark_pdf(want))
+
+
+def test_count_window_stream_equals_batch(spark, sf, scratch):
+    src = spark.read.parquet(os.path.join(sf, "car_readings.parquet"))
+    stream = count_window_stream(_stream(spark, src, scratch + "/in", "epoch_ms"), "car_id",
+                                 "speed", ["epoch_ms", "distance"], "epoch_ms", 3)
+    got = _run(spark, stream, scratch).selectExpr(
+        "key AS car_id", "group_no", "CAST(total DIV 3 AS INT) AS avg_speed",
+        "last AS last_epoch_ms")
+    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(cars.car_speed_every_three(spark, sf)))
+
+
+def test_between_markers_stream_equals_batch(spark, sf, scratch):
+    from pyspark.sql import functions as F
+    src = spark.read.parquet(os.path.join(sf, "user_behavior.parquet"))
+    marked = src.withColumn("is_buy", F.coalesce(F.col("behavior") == "buy", F.lit(False)))
+    stream = between_markers_stream(_stream(spark, marked, scratch + "/in", "epoch_s"),
+                                    "user_id", "item_id", ORDER, "is_buy", "epoch_s")
+    got = _run(spark, stream, scratch).selectExpr(
+        "key AS user_id", "marker_stamp AS buy_epoch_s", "marker_value AS buy_item_id", "items",
+        "item_count")
+    want = clicks.items_between_purchases(spark, sf)
+    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(want))
+
+
+def test_every_n_and_final_stream_equals_batch(spark, sf, scratch):
+    from streamlens.plans import market
+    trades = market.load_trades(spark, sf)
+    split_into_files(trades, "trade_ts", scratch + "/in")
+    # A far-future trade closes every window of the real data.
+    spark.sql("SELECT -1L AS code, timestamp'2030-01-01 00:00:00' AS trade_ts, 0L AS seq, "
+              "0L AS idx, 0L AS price, 0L AS volume, 0L AS turnover, 0 AS bs_flag, "
+              "'0' AS function_code, CAST(NULL AS TIMESTAMP) AS local_ts") \
+        .write.parquet(scratch + "/in/part9")
+    stream = spark.readStream.schema(trades.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(scratch + "/in/part*")
+    got = _run(spark, volume_every_n_stream(stream, 3), scratch).where("code <> -1")
+    want = market.volume_every_n(trades, 3, final=True)
+    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(want.select(*got.columns)))

@@ -15,16 +15,20 @@ from tests.oracle import rows_of, spark_pdf
 
 def split_into_files(df, column, folder, parts=3):
     """Write ``df`` as ``parts`` files cut at quantiles of ``column``."""
-    qs = df.approxQuantile(column, [i / parts for i in range(1, parts)], 0.0)
+    numeric = F.col(column)
+    if df.schema[column].dataType.simpleString() == "timestamp":
+        numeric = F.unix_micros(column)
+    qs = df.select(numeric.alias("_q")).approxQuantile("_q", [i / parts for i in range(1, parts)],
+                                                       0.0)
     bounds = [None, *qs, None]
     for i in range(parts):
         cond = F.lit(True)
         if bounds[i] is not None:
-            cond = cond & (F.col(column) > bounds[i])
+            cond = cond & (numeric > bounds[i])
         if bounds[i + 1] is not None:
-            cond = cond & (F.col(column) <= bounds[i + 1])
+            cond = cond & (numeric <= bounds[i + 1])
         if i == 0:
-            cond = cond | F.col(column).isNull()
+            cond = cond | numeric.isNull()
         df.where(cond).coalesce(1).write.parquet(f"{folder}/part{i}")
 
 
