@@ -1,2 +1,6 @@
--- Line items over 45 units from the union of odd and even line numbers.
-SELECT l_orderkey, l_linenumber, l_quantity FROM lineitem WHERE l_quantity > 45
+-- Line items over 45 units from the union of the odd and the even line-number streams.
+SELECT l_orderkey, l_linenumber, l_quantity FROM (
+  SELECT * FROM lineitem WHERE l_linenumber % 2 = 1
+  UNION ALL
+  SELECT * FROM lineitem WHERE l_linenumber % 2 = 0
+) WHERE l_quantity > 45
