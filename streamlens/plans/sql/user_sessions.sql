@@ -4,7 +4,8 @@ g AS (
   SELECT *, CASE WHEN epoch_s - lag(epoch_s) OVER (PARTITION BY user_id ORDER BY epoch_s) <= 6
                  THEN 0 ELSE 1 END AS new_s FROM t
 ), s AS (
-  SELECT *, sum(new_s) OVER (PARTITION BY user_id ORDER BY epoch_s ROWS UNBOUNDED PRECEDING) AS sid
+  SELECT *, sum(new_s) OVER (PARTITION BY user_id ORDER BY epoch_s, new_s DESC
+                             ROWS UNBOUNDED PRECEDING) AS sid
   FROM g
 ), a AS (
   SELECT user_id, sid, min(epoch_s) AS f, max(epoch_s) AS l, count(*) AS n FROM s GROUP BY ALL
