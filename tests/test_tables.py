@@ -130,3 +130,20 @@ def test_stream_upsert_resumes_and_replays(spark, sf, scratch):
     q2.awaitTermination()
     assert_same(read_version(spark, folder).select("key", "value"),
                 statement("keyed_upsert"), sf)
+
+
+def test_stream_insert_keeps_first_writes(spark, sf, scratch):
+    changes = spark.read.parquet(os.path.join(sf, "kv_changes.parquet"))
+    src = scratch + "/changes"
+    # Later changes arrive first: the insert must still keep each key's first change.
+    for i in range(3):
+        changes.where(F.col("change_seq") % 3 == 2 - i).coalesce(1).write.parquet(f"{src}/p{i}")
+    folder = scratch + "/table"
+    start_table(spark.read.parquet(os.path.join(sf, "kv_rows.parquet")), folder, "change_seq")
+    stream = spark.readStream.schema(changes.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(src + "/*")
+    q = stream_upsert(spark, stream, folder, ["key"], "change_seq", scratch + "/ck",
+                      mode="insert")
+    q.awaitTermination()
+    assert_same(read_version(spark, folder).select("key", "value"),
+                statement("keyed_insert"), sf)
