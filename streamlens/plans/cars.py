@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.operators.sequences import keyed_ordinal
+from streamlens.operators.emission import count_window
 from streamlens.operators.triggers import delta_trigger_rows
 from streamlens.session import read_table, work_dir
 from streamlens.sinks.text import write_text
@@ -47,14 +47,11 @@ def speed_every_n(cars: DataFrame, n: int = 3) -> DataFrame:
     """Truncated mean speed of each ``n`` consecutive readings per car."""
     moving = cars.where(F.col("speed").isNotNull())
     hour_block = F.floor(F.col("epoch_ms") / 3_600_000)
-    pos = keyed_ordinal(moving, ["car_id"], ORDER, hour_block, "_pos")
-    groups = (pos.withColumn("group_no", F.floor((F.col("_pos") - 1) / n) + 1)
-                 .groupBy("car_id", "group_no")
-                 .agg(F.count(F.lit(1)).alias("_n"), F.sum("speed").alias("_sum"),
-                      F.max("epoch_ms").alias("last_epoch_ms")))
-    return groups.where(F.col("_n") == n).select(
-        "car_id", "group_no", (F.col("_sum") / n).cast("int").alias("avg_speed"),
-        "last_epoch_ms")
+    groups = count_window(moving, ["car_id"], ORDER, n,
+                          [F.sum("speed").alias("_sum"), F.max("epoch_ms").alias("last_epoch_ms")],
+                          hour_block)
+    return groups.select("car_id", "group_no", (F.col("_sum") / n).cast("int").alias("avg_speed"),
+                         "last_epoch_ms")
 
 
 def car_speed_every_three(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.functions.numeric import ratio_half_up
-from streamlens.functions.time import floor_micros, micros_to_ts
+from streamlens.operators.emission import chunk_by_count, cumulate, emit_every_n
 from streamlens.operators.joins import window_cogroup, window_join, with_window_start
 from streamlens.operators.ranking import max_row_by
 from streamlens.operators.sequences import global_ordinal
@@ -204,29 +204,10 @@ def quote_window_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
                       "last_ts")
 
 
-def _minute_positions(trades: DataFrame, ts: str) -> DataFrame:
-    """Position ``k`` and running volume of each trade in its code's minute."""
-    with_ws = with_window_start(trades, ts, 60)
-    w = Window.partitionBy("code", "window_start").orderBy(*ARRIVAL)
-    return (with_ws.withColumn("k", F.row_number().over(w).cast("long"))
-                   .withColumn("_run", F.sum("volume").over(
-                       w.rowsBetween(Window.unboundedPreceding, 0))))
-
-
 def volume_every_n(trades: DataFrame, n: int = 10, final: bool = False) -> DataFrame:
-    """Running window volume after every ``n``th trade (plus a final row)."""
-    pos = _minute_positions(trades, "trade_ts")
-    early = (pos.where(F.col("k") % n == 0)
-                .select("code", "window_start", "k", F.lit(False).alias("is_final"),
-                        F.col("_run").alias("volume")))
-    if not final:
-        return early.drop("is_final")
-    last = (trades.transform(lambda d: with_window_start(d, "trade_ts", 60))
-                  .groupBy("code", "window_start")
-                  .agg(F.count(F.lit(1)).alias("k"), F.sum("volume").alias("volume"))
-                  .select("code", "window_start", "k", F.lit(True).alias("is_final"),
-                          "volume"))
-    return early.unionByName(last)
+    """Running minute volume after every ``n``th trade (plus a final row)."""
+    return emit_every_n(trades, ["code"], "trade_ts", 60, ARRIVAL, "volume", n, final,
+                        "volume")
 
 
 def trade_volume_every_n(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -239,10 +220,8 @@ def trade_volume_every_n_and_final(spark: SparkSession, sf_dir: str) -> DataFram
 
 def volume_chunks(trades: DataFrame, n: int = 10) -> DataFrame:
     """Volume per chunk of ``n`` trades in each code's arrival-clock minute."""
-    pos = _minute_positions(trades.where(F.col("local_ts").isNotNull()), "local_ts")
-    return (pos.withColumn("chunk_no", F.floor((F.col("k") - 1) / n) + 1)
-               .groupBy("code", "window_start", "chunk_no")
-               .agg(F.count(F.lit(1)).alias("row_count"), F.sum("volume").alias("volume")))
+    return chunk_by_count(trades.where(F.col("local_ts").isNotNull()), ["code"], "local_ts",
+                          60, ARRIVAL, "volume", n, "volume")
 
 
 def trade_volume_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -251,21 +230,11 @@ def trade_volume_chunks(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def day_to_date(trades: DataFrame, tick_s: int = 300) -> DataFrame:
     """Day-to-date turnover and trade count per code at every tick of the day."""
-    tick_us = tick_s * 1_000_000
-    per_tick = (trades.withColumn("day", F.to_date("trade_ts"))
-                      .withColumn("_t", floor_micros(F.col("trade_ts"), tick_us) + tick_us)
-                      .groupBy("code", "day", "_t")
-                      .agg(F.sum(F.coalesce("turnover", F.lit(0))).alias("_turnover"),
-                           F.count(F.lit(1)).alias("_n")))
-    span = per_tick.groupBy("code", "day").agg(F.min("_t").alias("_lo"), F.max("_t").alias("_hi"))
-    ticks = span.select("code", "day", F.explode(F.sequence(
-        "_lo", "_hi", F.lit(tick_us).cast("long"))).alias("_t"))
-    w = Window.partitionBy("code", "day").orderBy("_t").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return (ticks.join(per_tick, ["code", "day", "_t"], "left")
-                 .select("code", "day", micros_to_ts(F.col("_t")).alias("tick"),
-                         F.sum(F.coalesce("_turnover", F.lit(0))).over(w).alias("turnover"),
-                         F.sum(F.coalesce("_n", F.lit(0))).over(w).alias("trade_count")))
+    out = cumulate(trades, ["code"], "trade_ts", 86400, tick_s,
+                   {"turnover": F.coalesce("turnover", F.lit(0)),
+                    "trade_count": F.lit(1).cast("long")})
+    return out.select("code", F.to_date("window_start").alias("day"), "tick", "turnover",
+                      "trade_count")
 
 
 def turnover_day_to_date(spark: SparkSession, sf_dir: str) -> DataFrame:
