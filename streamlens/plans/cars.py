@@ -20,18 +20,32 @@ def readings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_speed_reports(cars: DataFrame, metres: float = 50, lookback_ms: int = 10_000) -> DataFrame:
     """Each time a car has gone more than ``metres`` since its last report,
-    its fastest reading of the last ``lookback_ms`` (earliest on ties)."""
+    its fastest reading of the last ``lookback_ms`` (earliest on ties).
+
+    Only the anchor chain is sequential per car, and it reads three narrow
+    columns.  The fastest reading of each report's range is a band join on
+    ``lookback_ms`` time blocks: a trigger meets the readings of its own and
+    the previous block, so the work spreads over every block of every car.
+    """
     moving = cars.where(F.col("speed").isNotNull())
-    recent = Window.partitionBy("car_id").orderBy("epoch_ms").rangeBetween(-(lookback_ms - 1), 0)
+    narrow = moving.select("car_id", "epoch_ms", "distance")
+    fired = delta_trigger_rows(narrow, "car_id", ORDER, "distance", metres)
+    block = F.floor(F.col("epoch_ms") / lookback_ms)
+    triggers = fired.select("car_id", F.col("epoch_ms").alias("report_epoch_ms"),
+                            F.col("distance").alias("_trigger_distance"),
+                            F.explode(F.array(block, block - 1)).alias("_blk"))
+    readings = moving.select("car_id", "epoch_ms", "distance", "speed",
+                             block.alias("_blk"))
+    in_range = ((F.col("epoch_ms") > F.col("report_epoch_ms") - lookback_ms)
+                & (F.col("epoch_ms") <= F.col("report_epoch_ms")))
+    pairs = triggers.join(readings, ["car_id", "_blk"]).where(in_range)
     best = F.max_by(F.struct("speed", "epoch_ms", "distance"),
-                    F.struct("speed", -F.col("epoch_ms"), -F.col("distance"))).over(recent)
-    with_best = moving.withColumn("_best", best).select(
-        "car_id", "epoch_ms", "distance", F.col("_best.speed").alias("top_speed"),
-        F.col("_best.epoch_ms").alias("top_epoch_ms"),
-        F.col("_best.distance").alias("top_distance"))
-    fired = delta_trigger_rows(with_best, "car_id", ORDER, "distance", metres)
-    return fired.select("car_id", F.col("epoch_ms").alias("report_epoch_ms"), "top_speed",
-                        "top_epoch_ms", "top_distance")
+                    F.struct("speed", -F.col("epoch_ms"), -F.col("distance")))
+    return (pairs.groupBy("car_id", "report_epoch_ms", "_trigger_distance")
+                 .agg(best.alias("_best"))
+                 .select("car_id", "report_epoch_ms", F.col("_best.speed").alias("top_speed"),
+                         F.col("_best.epoch_ms").alias("top_epoch_ms"),
+                         F.col("_best.distance").alias("top_distance")))
 
 
 def car_top_speed(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -74,12 +88,7 @@ def recent_buffer(cars: DataFrame, tick_ms: int = 100, keep_ms: int = 100) -> Da
         raise ValueError("keep_ms must not exceed tick_ms")
     slot = F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(tick_ms)) + tick_ms
     rows = cars.withColumn("tick_ms", slot)
-    slots = rows.groupBy("car_id", "tick_ms").agg(F.max("epoch_ms").alias("_m"))
-    w = Window.partitionBy("car_id").orderBy("tick_ms")
-    slots = slots.select("car_id", "tick_ms", "_m",
-                         F.lead("tick_ms", 1).over(w).alias("_t1"),
-                         F.lead("tick_ms", 2).over(w).alias("_t2"),
-                         F.lead("_m", 1).over(w).alias("_m1"))
+    slots = next_slots(rows.groupBy("car_id", "tick_ms").agg(F.max("epoch_ms").alias("_m")))
     joined = rows.join(slots, ["car_id", "tick_ms"])
     cand = F.array(
         F.col("tick_ms"),
@@ -95,6 +104,39 @@ def recent_buffer(cars: DataFrame, tick_ms: int = 100, keep_ms: int = 100) -> Da
                           F.col("_first.speed").alias("first_speed")))
 
 
+def next_slots(slots: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
+    """For each car's slot (``tick_ms``, newest time ``_m``), the next two
+    slots' ticks (``_t1``, ``_t2``) and the next slot's newest time (``_m1``).
+
+    The leads are taken per (car, hour block), so a car's slots spread over
+    many tasks; a block's last two slots take theirs from the first two
+    slots after the block, found with a small window over per-block heads.
+    """
+    b = slots.withColumn("_blk", F.floor(F.col("tick_ms") / block_ms))
+    w = Window.partitionBy("car_id", "_blk").orderBy("tick_ms")
+    local = b.select("car_id", "_blk", "tick_ms", "_m",
+                     F.lead("tick_ms", 1).over(w).alias("_t1"),
+                     F.lead("tick_ms", 2).over(w).alias("_t2"),
+                     F.lead("_m", 1).over(w).alias("_m1"))
+    heads = (b.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= 2)
+              .groupBy("car_id", "_blk")
+              .agg(F.sort_array(F.collect_list(F.struct("tick_ms", "_m"))).alias("_h")))
+    wb = Window.partitionBy("car_id").orderBy("_blk")
+    empty = F.array().cast("array<struct<tick_ms:bigint,_m:bigint>>")
+    after = F.slice(F.concat(F.coalesce(F.lead("_h", 1).over(wb), empty),
+                             F.coalesce(F.lead("_h", 2).over(wb), empty)), 1, 2)
+    heads = heads.select("car_id", "_blk", after.alias("_after"))
+    first = F.try_element_at("_after", F.lit(1))
+    second = F.try_element_at("_after", F.lit(2))
+    joined = local.join(heads, ["car_id", "_blk"])
+    return joined.select(
+        "car_id", "tick_ms", "_m",
+        F.coalesce("_t1", first["tick_ms"]).alias("_t1"),
+        F.when(F.col("_t1").isNull(), second["tick_ms"])
+         .otherwise(F.coalesce("_t2", first["tick_ms"])).alias("_t2"),
+        F.coalesce("_m1", first["_m"]).alias("_m1"))
+
+
 def car_recent_buffer(spark: SparkSession, sf_dir: str) -> DataFrame:
     return recent_buffer(readings(spark, sf_dir))
 

@@ -107,3 +107,13 @@ def test_write_batches_writes_each_batch_once(spark, scratch):
     sizes = {f: len(open(os.path.join(out_dir, f)).read().split("\n"))
              for f in os.listdir(out_dir)}
     assert sizes == {"0-1": 1000, "0-2": 250, "1-1": 1000, "1-2": 250}
+
+
+def test_slot_leads_do_not_depend_on_block_size(spark, sf):
+    from pyspark.sql import functions as F
+    rows = spark.read.parquet(os.path.join(sf, "car_readings.parquet"))
+    slots = rows.withColumn("tick_ms", F.col("epoch_ms") - F.pmod("epoch_ms", F.lit(100)) + 100) \
+        .groupBy("car_id", "tick_ms").agg(F.max("epoch_ms").alias("_m"))
+    small = spark_pdf(cars.next_slots(slots, block_ms=1000))
+    large = spark_pdf(cars.next_slots(slots))
+    assert rows_of(small) == rows_of(large)
