@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
+from streamlens.operators.sequences import keyed_prefix
 
 _US = 1_000_000
 
@@ -70,20 +71,18 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int) -> DataFra
     gap), ``first_ts``, ``last_ts``, ``row_count`` and ``cumulative_count``,
     the running total of rows over the key's sessions so far.
     """
-    from pyspark.sql import Window
-
     gap = f"{gap_s} seconds"
     per = (df.groupBy(*keys, F.session_window(F.col(ts), gap).alias("_s"))
              .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
                   F.count(F.lit(1)).alias("row_count")))
-    w = Window.partitionBy(*keys).orderBy("first_ts").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return per.select(
+    day_block = F.floor(F.unix_seconds("first_ts") / 86400)
+    running = keyed_prefix(per, keys, ["first_ts"], day_block, F.col("row_count"), "sum", True,
+                           "cumulative_count")
+    return running.select(
         *keys,
         F.col("first_ts").alias("session_start"),
         (F.col("last_ts") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
-        "first_ts", "last_ts", "row_count",
-        F.sum("row_count").over(w).alias("cumulative_count"))
+        "first_ts", "last_ts", "row_count", "cumulative_count")
 
 
 def with_arrival_time(df: DataFrame, column: str | None = None, name: str = "arrival_ts") -> DataFrame:
