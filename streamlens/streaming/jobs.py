@@ -78,8 +78,10 @@ def first_seen_stream(clicks: DataFrame, keys: Sequence[str] = ("user_id", "item
                       ts: str = "epoch_s", delay: str = "1 day") -> DataFrame:
     """Streaming distinct on ``keys`` with state bounded by a watermark.
 
-    Emits a key's first arriving row; state for a key is dropped once the
-    watermark passes its first event time plus ``delay``.
+    Emits one row per key in arrival order (within a micro-batch, any one of
+    the key's rows); state for a key is dropped once the watermark passes its
+    first event time plus ``delay``.  For the first row by an explicit order
+    use ``streaming.stateful.first_seen_ordered_stream``.
     """
     timed = (clicks.where(F.col(ts).isNotNull())
                    .withColumn("_ts", F.timestamp_seconds(ts)).withWatermark("_ts", delay))

@@ -67,7 +67,7 @@ def run_log_metrics_stream(spark: SparkSession, messages: DataFrame, rule_docs_p
             F.lit(60 * 1_000_000).cast("long"))).alias("_e")).distinct() \
             .select(micros_to_ts(F.col("_e")).alias("window_end"))
         metrics = period_rollup(minute_metrics(window.drop("batch"))).join(
-            F.broadcast(ends), "window_end", "left_semi")
+            ends, "window_end", "left_semi")
         metrics = metrics.withColumn("batch_id", F.lit(batch_id).cast("long"))
         metrics.write.mode("overwrite").parquet(_batch(f"{out_dir}/metrics", batch_id))
         published = spark.read.parquet(_batch(f"{out_dir}/metrics", batch_id)).drop("batch_id")

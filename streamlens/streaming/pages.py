@@ -22,14 +22,14 @@ def decodable(views: DataFrame) -> DataFrame:
 def insert_warehouse_rows(spark: SparkSession, rows: DataFrame, table_dir: str) -> None:
     """Append rows whose (nginx_date, event_id) the table lacks.
 
-    Only the dates present in ``rows`` are read back for the check, and the
-    table is partitioned by date, so the anti-join touches those partitions
-    alone.  Re-running the same rows appends nothing.
+    The table is partitioned by date and only the dates present in ``rows``
+    are read back for the check.  Re-running the same rows appends nothing.
     """
     try:
         existing = spark.read.parquet(table_dir).select("nginx_date", "event_id")
-        dates = [r[0] for r in rows.select("nginx_date").distinct().collect()]
-        existing = existing.where(F.col("nginx_date").isin(dates))
+        # Joining on the partition column lets dynamic partition pruning read
+        # only the dates present in the batch.
+        existing = existing.join(rows.select("nginx_date").distinct(), "nginx_date", "left_semi")
         rows = rows.join(existing, ["nginx_date", "event_id"], "left_anti")
     except AnalysisException:
         pass

@@ -319,3 +319,36 @@ def volume_every_n_stream(trades: DataFrame, n: int = 10, size_s: int = 60,
     return timed.groupBy("code", "window_start").transformWithStateInPandas(
         EveryNAndFinal("volume", ["idx", "seq"], n, size_s * 1000, final), EVERY_N_SCHEMA,
         "Append", "EventTime" if final else "None")
+
+
+class FirstSeen(StatefulProcessor):
+    """The first row (by ``order``) of each key; later rows are suppressed.
+
+    The per-key flag can expire after ``ttl_ms`` of processing time to bound
+    state, at the cost of admitting a key again after that long."""
+
+    def __init__(self, order: Sequence[str], ttl_ms: int | None):
+        self.order, self.ttl_ms = list(order), ttl_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.seen = handle.getValueState("seen", "seen boolean", self.ttl_ms)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        if self.seen.exists() or pdf.empty:
+            return
+        self.seen.update((True,))
+        yield pdf.iloc[:1]
+
+    def close(self) -> None:
+        pass
+
+
+def first_seen_ordered_stream(stream: DataFrame, keys: Sequence[str], order: Sequence[str],
+                              ttl_ms: int | None = None) -> DataFrame:
+    """Streaming distinct on ``keys`` emitting each key's first row by
+    ``order`` (the batch first-seen result when order never goes backwards
+    between micro-batches)."""
+    _use_rocksdb(stream)
+    return stream.groupBy(*keys).transformWithStateInPandas(
+        FirstSeen(order, ttl_ms), stream.schema, "Append", "None")

@@ -91,3 +91,13 @@ def test_every_n_and_final_stream_equals_batch(spark, sf, scratch):
     got = _run(spark, volume_every_n_stream(stream, 3), scratch).where("code <> -1")
     want = market.volume_every_n(trades, 3, final=True)
     assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(want.select(*got.columns)))
+
+
+def test_first_seen_ordered_stream_equals_batch(spark, sf, scratch):
+    from streamlens.streaming.stateful import first_seen_ordered_stream
+    src = spark.read.parquet(os.path.join(sf, "user_behavior.parquet"))
+    stream = first_seen_ordered_stream(_stream(spark, src, scratch + "/in", "epoch_s"),
+                                       ["user_id", "item_id"], ORDER)
+    got = _run(spark, stream, scratch)
+    want = clicks.first_seen_items(spark, sf)
+    assert rows_of(spark_pdf(got.select(*want.columns))) == rows_of(spark_pdf(want))
