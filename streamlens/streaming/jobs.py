@@ -156,3 +156,14 @@ def counter_totals_stream(mutations: DataFrame) -> DataFrame:
                     .where(F.col("_d").isNotNull())
     return (incs.groupBy("row_key", "family", "qualifier")
                 .agg(F.sum("_d").alias("total"), F.count(F.lit(1)).alias("increments")))
+
+
+def cumulate_stream(stream: DataFrame, keys: Sequence[str], ts: str, size_s: int,
+                    aggs: dict, delay: str = "0 seconds") -> DataFrame:
+    """Window-to-date sums on a stream, for update mode with a processing-time
+    trigger: every trigger re-emits the current totals of the windows that
+    changed, and a window's state is dropped once the watermark passes it."""
+    return (stream.withWatermark(ts, delay)
+                  .groupBy(*keys, F.window(ts, f"{size_s} seconds").alias("w"))
+                  .agg(*[F.sum(v).alias(k) for k, v in aggs.items()])
+                  .select(*keys, F.col("w.start").alias("window_start"), *aggs))

@@ -352,3 +352,121 @@ def first_seen_ordered_stream(stream: DataFrame, keys: Sequence[str], order: Seq
     _use_rocksdb(stream)
     return stream.groupBy(*keys).transformWithStateInPandas(
         FirstSeen(order, ttl_ms), stream.schema, "Append", "None")
+
+
+class RecentBuffer(StatefulProcessor):
+    """Every ``tick_ms`` of event time, report the buffered readings, then
+    evict those at least ``keep_ms`` older than the newest.  A timer is set
+    at each reading's tick; when the watermark passes it the buffer (readings
+    before the tick) is reported."""
+
+    def __init__(self, tick_ms: int, keep_ms: int):
+        self.tick_ms, self.keep_ms = tick_ms, keep_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", "epoch_ms long, distance double, speed int")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = _sorted(rows, ["epoch_ms", "distance"])
+        kept = list(self.buffer.get()) if self.buffer.exists() else []
+        for r in new.itertuples(index=False):
+            kept.append((int(r.epoch_ms), float(r.distance),
+                         None if pd.isna(r.speed) else int(r.speed)))
+        for tick in sorted({e - e % self.tick_ms + self.tick_ms for e in new["epoch_ms"]}):
+            self.handle.registerTimer(int(tick))
+        self.buffer.put(kept)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        tick = expiredTimerInfo.getExpiryTimeInMs()
+        kept = list(self.buffer.get()) if self.buffer.exists() else []
+        before = [r for r in kept if r[0] < tick]
+        if not before:
+            return
+        first = min(before, key=lambda r: (r[0], r[1]))
+        newest = max(r[0] for r in before)
+        self.buffer.put([r for r in kept if r[0] > newest - self.keep_ms])
+        yield pd.DataFrame([(key[0], tick, len(before), first[0], first[2])],
+                           columns=["car_id", "tick_ms", "buffer_size", "first_epoch_ms",
+                                    "first_speed"])
+
+    def close(self) -> None:
+        pass
+
+
+RECENT_SCHEMA = T.StructType([
+    T.StructField("car_id", T.IntegerType()), T.StructField("tick_ms", T.LongType()),
+    T.StructField("buffer_size", T.LongType()), T.StructField("first_epoch_ms", T.LongType()),
+    T.StructField("first_speed", T.IntegerType())])
+
+
+def recent_buffer_stream(readings: DataFrame, tick_ms: int = 100, keep_ms: int = 100,
+                         delay: str = "0 seconds") -> DataFrame:
+    """Streaming form of the rolling buffer report, driven by event time."""
+    from pyspark.sql import functions as F
+    _use_rocksdb(readings)
+    timed = readings.withColumn("_ts", F.timestamp_millis("epoch_ms")).withWatermark("_ts", delay)
+    return timed.groupBy("car_id").transformWithStateInPandas(
+        RecentBuffer(tick_ms, keep_ms), RECENT_SCHEMA, "Append", "EventTime")
+
+
+class CountOrTime(StatefulProcessor):
+    """Emit and clear every ``n`` rows; emit the remainder when the
+    processing-time window that was open at its first row ends."""
+
+    def __init__(self, value: str, order: Sequence[str], n: int, size_ms: int):
+        self.value, self.order, self.n, self.size_ms = value, list(order), n, size_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.pending = handle.getListState("pending", "v long")
+        self.chunks = handle.getValueState("chunks", "n long")
+
+    def _emit(self, key, values, reason):
+        done = (self.chunks.get()[0] if self.chunks.exists() else 0) + 1
+        self.chunks.update((done,))
+        return (key[0], done, len(values), sum(values), reason)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _sorted(rows, self.order)
+        buf = [r[0] for r in self.pending.get()] if self.pending.exists() else []
+        had_pending = bool(buf)
+        out = []
+        for v in pdf[self.value].tolist():
+            buf.append(int(v))
+            if len(buf) == self.n:
+                out.append(self._emit(key, buf, "count"))
+                buf = []
+        if buf:
+            self.pending.put([(x,) for x in buf])
+            if not had_pending:
+                now = timerValues.getCurrentProcessingTimeInMs()
+                self.handle.registerTimer(now - now % self.size_ms + self.size_ms)
+        else:
+            self.pending.clear()
+        yield pd.DataFrame(out, columns=["key", "chunk_no", "row_count", "total", "reason"])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        buf = [r[0] for r in self.pending.get()] if self.pending.exists() else []
+        self.pending.clear()
+        if buf:
+            yield pd.DataFrame([self._emit(key, buf, "time")],
+                               columns=["key", "chunk_no", "row_count", "total", "reason"])
+
+    def close(self) -> None:
+        pass
+
+
+def chunk_by_count_or_time_stream(stream: DataFrame, key: str, value: str,
+                                  order: Sequence[str], n: int, size_ms: int) -> DataFrame:
+    """Chunks of ``n`` rows per key, the remainder flushed at the end of the
+    processing-time window in which it began (``reason`` says which)."""
+    _use_rocksdb(stream)
+    schema = T.StructType([T.StructField("key", stream.schema[key].dataType),
+                           T.StructField("chunk_no", T.LongType()),
+                           T.StructField("row_count", T.LongType()),
+                           T.StructField("total", T.LongType()),
+                           T.StructField("reason", T.StringType())])
+    return stream.groupBy(key).transformWithStateInPandas(
+        CountOrTime(value, order, n, size_ms), schema, "Append", "ProcessingTime")
