@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from streamlens.operators.emission import count_window
 from streamlens.operators.triggers import delta_trigger_rows
 from streamlens.session import read_table, work_dir
-from streamlens.sinks.text import write_text
+from streamlens.sinks.text import read_text_export, write_text
 
 ORDER = ["epoch_ms", "distance"]
 
@@ -53,7 +53,8 @@ def car_top_speed(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def export_top_speed(spark: SparkSession, sf_dir: str, path: str) -> None:
-    """Write the reports as text lines joined by ', ', replacing earlier output."""
+    """Write the reports as text lines joined by ', '; the new run replaces
+    what readers of the export see."""
     write_text(car_top_speed(spark, sf_dir), path)
 
 
@@ -142,7 +143,8 @@ def car_recent_buffer(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def car_readings_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write readings as text lines (replacing earlier output), read them back."""
+    """Write readings as text lines (a new run replaces what readers see) and
+    read them back."""
     path = work_dir(spark, "car_readings_text")
     write_text(readings(spark, sf_dir).select("car_id", "speed", "distance", "epoch_ms"), path)
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    return read_text_export(spark, path)

@@ -288,7 +288,7 @@ def ingest_with_totals(raw: DataFrame, out_dir: str) -> tuple[int | None, int, i
     (observed.withColumn("status", status)
              .select(*TRADE_COLUMNS, *[c for c in raw.columns if c not in TRADE_COLUMNS],
                      "reject_reason", "status")
-             .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+             .write.partitionBy("status").parquet(out_dir))
     m = obs.get
     return m["total_volume"], m["total_rows"], m["quarantined_rows"]
 

@@ -74,13 +74,14 @@ def clear_table(spark: SparkSession, name: str, drop: bool = False) -> None:
 
 
 def write_version(df: DataFrame, table_dir: str, version: int) -> None:
-    """Write a complete table version, then log it as committed.
+    """Write a complete table version once, then log it as committed.
 
-    Re-writing the same version (a replayed batch) overwrites it with the
-    same rows, so the step is idempotent.
+    A replayed batch finds its version already committed and writes nothing,
+    so the step is idempotent and committed versions are never rewritten.
     """
+    from streamlens.sinks.once import write_once
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(f"{table_dir}/v={version:012d}")
+    write_once(df, f"{table_dir}/v={version:012d}")
     spark.createDataFrame([(version,)], "version long").write.mode("append").parquet(
         f"{table_dir}/_log")
 

@@ -1,8 +1,16 @@
-"""Plain text export."""
+"""Plain text export.
+
+An export folder holds one sub-folder per write and a small log of runs;
+``read_text_export`` returns the newest run only.  Writing again therefore
+replaces what readers see without deleting earlier files.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import time
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,9 +20,20 @@ def text_line(df: DataFrame, sep: str = ", ") -> Column:
                               for c in df.columns])
 
 
-def write_text(df: DataFrame, path: str, sep: str = ", ") -> None:
-    """Write one text line per row to the folder ``path``, replacing earlier output."""
-    df.select(text_line(df, sep).alias("value")).write.mode("overwrite").text(path)
+def write_text(df: DataFrame, path: str, sep: str = ", ") -> str:
+    """Write one text line per row as a new run of the export at ``path``;
+    returns the run's folder.  Readers of the export see this run only."""
+    run = f"run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.select(text_line(df, sep).alias("value")).write.text(f"{path}/{run}")
+    df.sparkSession.createDataFrame([(run,)], "run string").coalesce(1) \
+        .write.mode("append").parquet(f"{path}/_runs")
+    return f"{path}/{run}"
+
+
+def read_text_export(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of the newest run of the export at ``path`` (column ``line``)."""
+    newest = spark.read.parquet(f"{path}/_runs").agg(F.max("run")).first()[0]
+    return spark.read.text(f"{path}/{newest}").withColumnRenamed("value", "line")
 
 
 def write_text_stream(df: DataFrame, path: str, checkpoint: str, sep: str = ", "):

@@ -3,8 +3,8 @@
 Each function takes streaming DataFrames (from ``readStream``) and either
 returns a streaming DataFrame or starts a query with a checkpoint, so a
 stopped job resumes with its source positions and operator state.  Sinks
-written from ``foreachBatch`` key their output by batch id and overwrite it,
-which makes a replayed batch rewrite identical files instead of adding rows.
+written from ``foreachBatch`` key their output by batch id and write it once,
+so a replayed batch neither adds rows nor rewrites committed output.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
 from streamlens.operators.ranking import top_n
+from streamlens.sinks.once import write_once
 
 _US = 1_000_000
 
@@ -35,9 +36,10 @@ def run_resumable(stream: DataFrame, sink: Callable[[DataFrame, int], None],
 
 
 def batch_folder_sink(out_dir: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A sink writing each batch to ``out_dir/batch=<id>``, replacing a replay."""
+    """A sink writing each batch once to ``out_dir/batch=<id>``; a replayed
+    batch finds its committed folder and writes nothing."""
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").format(fmt).save(f"{out_dir}/batch={batch_id:012d}")
+        write_once(df, f"{out_dir}/batch={batch_id:012d}", fmt)
     return sink
 
 
@@ -69,7 +71,7 @@ def hot_items_stream(spark: SparkSession, clicks: DataFrame, out_dir: str, check
                                                F.col("item_id").asc()], n)
         out = ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id",
                             "view_count")
-        out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id:012d}")
+        write_once(out, f"{out_dir}/batch={batch_id:012d}")
 
     return run_resumable(counts, rank, checkpoint, trigger)
 

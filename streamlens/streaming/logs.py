@@ -5,8 +5,8 @@ them with the rule documents as they stand now (a new usable version
 replaces the old one for messages arriving after its fetch time; an
 unusable one changes nothing), append the matches to a staging table, then
 recompute and publish the period metrics of every window the batch touched.
-Every output folder is keyed by batch id and overwritten on replay, so a
-restarted job repeats messages at most, never alters them.  Consumers keep
+Every output folder is keyed by batch id and written once, so a restarted
+job repeats messages at most, never alters them.  Consumers keep
 the latest message per (key, window end).
 """
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import micros_to_ts
 from streamlens.operators.rules import match_rules, minute_metrics, period_rollup
+from streamlens.sinks.once import write_once
 from streamlens.sinks.topic import to_messages, write_topic
 from streamlens.sources.logs import EVENT_COLUMNS, decode_logs
 from streamlens.sources.rules import rule_sets_in_force
@@ -43,13 +44,12 @@ def run_log_metrics_stream(spark: SparkSession, messages: DataFrame, rule_docs_p
     def step(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_logs(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (decoded.where(F.col("reject_reason").isNotNull())
-                    .select("topic_partition", "msg_offset", "value", "reject_reason")
-                    .write.mode("overwrite").parquet(_batch(f"{out_dir}/quarantine", batch_id)))
+            write_once(decoded.where(F.col("reject_reason").isNotNull())
+                              .select("topic_partition", "msg_offset", "value", "reject_reason"),
+                       _batch(f"{out_dir}/quarantine", batch_id))
             events = decoded.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
             rules = rule_sets_in_force(spark.read.parquet(rule_docs_path))
-            match_rules(events, rules, mode).write.mode("overwrite").parquet(
-                _batch(f"{out_dir}/matches", batch_id))
+            write_once(match_rules(events, rules, mode), _batch(f"{out_dir}/matches", batch_id))
         finally:
             decoded.unpersist()
         staged = spark.read.parquet(f"{out_dir}/matches")
@@ -69,12 +69,12 @@ def run_log_metrics_stream(spark: SparkSession, messages: DataFrame, rule_docs_p
         metrics = period_rollup(minute_metrics(window.drop("batch"))).join(
             ends, "window_end", "left_semi")
         metrics = metrics.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        metrics.write.mode("overwrite").parquet(_batch(f"{out_dir}/metrics", batch_id))
+        write_once(metrics, _batch(f"{out_dir}/metrics", batch_id))
         published = spark.read.parquet(_batch(f"{out_dir}/metrics", batch_id)).drop("batch_id")
         if isinstance(target, dict):
             write_topic(to_messages(published, "out_key"), target)
         else:
-            write_topic(to_messages(published, "out_key"), _batch(target, batch_id), "overwrite")
+            write_once(to_messages(published, "out_key"), _batch(target, batch_id))
 
     writer = messages.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -99,11 +99,11 @@ def run_log_ingest_stream(spark: SparkSession, messages: DataFrame, out_dir: str
     def step(batch: DataFrame, batch_id: int) -> None:
         decoded = decode_logs(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            (decoded.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS)
-                    .write.mode("overwrite").parquet(_batch(f"{out_dir}/events", batch_id)))
-            (decoded.where(F.col("reject_reason").isNotNull())
-                    .select("topic_partition", "msg_offset", "value", "reject_reason")
-                    .write.mode("overwrite").parquet(_batch(f"{out_dir}/quarantine", batch_id)))
+            write_once(decoded.where(F.col("reject_reason").isNull()).select(*EVENT_COLUMNS),
+                       _batch(f"{out_dir}/events", batch_id))
+            write_once(decoded.where(F.col("reject_reason").isNotNull())
+                              .select("topic_partition", "msg_offset", "value", "reject_reason"),
+                       _batch(f"{out_dir}/quarantine", batch_id))
         finally:
             decoded.unpersist()
 

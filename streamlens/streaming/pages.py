@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.plans.pages import page_view_cells, widen_page_views
+from streamlens.sinks.once import write_once
 
 REQUIRED = ["event_id", "nginx_time_ms", "app_key", "event", "event_time_ms"]
 
@@ -55,8 +56,7 @@ def load_cells_stream(spark: SparkSession, views: DataFrame, cells_dir: str, che
                       trigger: dict | None = None):
     """Continuously write each batch's page views as cells, one folder per batch."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        page_view_cells(batch).write.mode("overwrite").parquet(
-            f"{cells_dir}/batch={batch_id:012d}")
+        write_once(page_view_cells(batch), f"{cells_dir}/batch={batch_id:012d}")
 
     writer = decodable(views).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
@@ -69,6 +69,6 @@ def fan_out_page_views(views: DataFrame, archive_dir: str, cells_dir: str) -> No
     builds them)."""
     from streamlens.sinks.fanout import write_fan_out
     write_fan_out(views, {
-        "archive": lambda df: df.write.mode("overwrite").parquet(archive_dir),
-        "cells": lambda df: page_view_cells(df).write.mode("overwrite").parquet(cells_dir),
+        "archive": lambda df: write_once(df, archive_dir),
+        "cells": lambda df: write_once(page_view_cells(df), cells_dir),
     })

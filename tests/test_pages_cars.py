@@ -117,3 +117,15 @@ def test_slot_leads_do_not_depend_on_block_size(spark, sf):
     small = spark_pdf(cars.next_slots(slots, block_ms=1000))
     large = spark_pdf(cars.next_slots(slots))
     assert rows_of(small) == rows_of(large)
+
+
+def test_text_export_second_write_replaces_first(spark, scratch):
+    from streamlens.sinks.text import read_text_export, write_text
+    first = spark.createDataFrame([(1, None, 2.5, 10)], "a int, b int, c double, d long")
+    second = spark.createDataFrame([(7, 8, 30.0, 9)], "a int, b int, c double, d long")
+    write_text(first, scratch + "/export")
+    assert [r.line for r in read_text_export(spark, scratch + "/export").collect()] == \
+        ["1, null, 2.5, 10"]
+    write_text(second, scratch + "/export")
+    assert [r.line for r in read_text_export(spark, scratch + "/export").collect()] == \
+        ["7, 8, 30.0, 9"]

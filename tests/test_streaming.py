@@ -102,7 +102,10 @@ def test_late_rows_dropped_only_when_window_closed(spark, scratch):
     t0 = dt.datetime(2026, 3, 2)
     for i, s in enumerate([1, 25, 2, 21]):
         spark.createDataFrame([(t0 + dt.timedelta(seconds=s),)], "ts timestamp") \
-            .write.parquet(f"{scratch}/in/f{i}")
+            .coalesce(1).write.parquet(f"{scratch}/in/f{i}")
+        # Distinct modification times fix the order in which the stream reads the files.
+        for name in os.listdir(f"{scratch}/in/f{i}"):
+            os.utime(f"{scratch}/in/f{i}/{name}", (1_700_000_000 + 10 * i,) * 2)
     stream = spark.readStream.schema("ts timestamp").option("maxFilesPerTrigger", 1) \
         .parquet(scratch + "/in/f*")
     counts = windowed_counts_stream(stream, "ts", 10, "0 seconds")
