@@ -100,7 +100,9 @@ def test_window_join_stream_example(spark, scratch, how, expected):
 
 def test_late_rows_dropped_only_when_window_closed(spark, scratch):
     t0 = dt.datetime(2026, 3, 2)
-    for i, s in enumerate([1, 25, 2, 21]):
+    # Spark drops a row only when it is behind the watermark of the previous
+    # micro-batch, so one batch (26) separates the jump to 25 from the late row 2.
+    for i, s in enumerate([1, 25, 26, 2, 21]):
         spark.createDataFrame([(t0 + dt.timedelta(seconds=s),)], "ts timestamp") \
             .coalesce(1).write.parquet(f"{scratch}/in/f{i}")
         # Distinct modification times fix the order in which the stream reads the files.
@@ -115,7 +117,7 @@ def test_late_rows_dropped_only_when_window_closed(spark, scratch):
     q.stop()
     got = {r.window_start.second: r.event_count
            for r in spark.sql("SELECT * FROM late_counts").collect()}
-    assert got[0] == 1 and got[20] == 2
+    assert got[0] == 1 and got[20] == 3
 
 
 def test_counter_stream_replay_adds_nothing(spark, sf, scratch):
