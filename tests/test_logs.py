@@ -99,3 +99,20 @@ def test_ingest_quarantines_each_bad_message(spark, sf):
     good, bad = ingest_logs(raw)
     assert good.count() + bad.count() == raw.count()
     assert bad.where(F.col("reject_reason").isNull()).count() == 0
+
+
+def test_published_messages_round_trip(spark, sf):
+    import json
+    rows = logs.rule_period_metrics(spark, sf).collect()
+    msgs = logs.log_results_publish(spark, sf).collect()
+    assert len(msgs) == len(rows)
+
+    def as_message(r):
+        d = r.asDict()
+        for k in ("window_end", "period_start"):
+            d[k] = d[k].strftime("%Y-%m-%dT%H:%M:%S.000Z")
+        return r.out_key, json.dumps(d, sort_keys=True)
+
+    want = sorted(as_message(r) for r in rows)
+    got = sorted((m.key, json.dumps(json.loads(m.value), sort_keys=True)) for m in msgs)
+    assert got == want
