@@ -116,3 +116,22 @@ def test_published_messages_round_trip(spark, sf):
     want = sorted(as_message(r) for r in rows)
     got = sorted((m.key, json.dumps(json.loads(m.value), sort_keys=True)) for m in msgs)
     assert got == want
+
+
+def test_late_updates_revisions(spark, sf):
+    out = logs.late_log_updates(spark, sf)
+    labels = logs.late_log_audit(spark, sf)
+    finals = out.where("revision = 0")
+    on_time = labels.where("NOT is_late").groupBy("window_end").count()
+    assert finals.join(on_time, "window_end").where("event_count <> count").count() == 0
+    late = out.where("revision > 0").collect()
+    assert late, "expected late updates at this scale"
+    by_window = {}
+    for r in sorted(late, key=lambda r: (r.window_end, r.revision)):
+        by_window.setdefault(r.window_end, []).append(r)
+    base = {r.window_end: r.event_count for r in finals.collect()}
+    for end, revs in by_window.items():
+        assert [r.revision for r in revs] == list(range(1, len(revs) + 1))
+        assert [r.event_count for r in revs] == [base.get(end, 0) + i
+                                                 for i in range(1, len(revs) + 1)]
+    assert len(late) <= labels.where("is_late").count()
