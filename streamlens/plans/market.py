@@ -60,12 +60,18 @@ def trade_vwap(spark: SparkSession, sf_dir: str) -> DataFrame:
                       ratio_half_up(F.col("turnover"), F.col("volume"), 2, 20).alias("vwap"))
 
 
-def minute_bars_of(trades: DataFrame) -> DataFrame:
-    """One-minute bars per code and day with minute and day-to-date VWAP."""
+def minute_bars_of(trades: DataFrame, by_code: bool = False) -> DataFrame:
+    """One-minute bars per code and day with minute and day-to-date VWAP.
+
+    ``by_code`` shuffles the (few) bars once by code, which then serves every
+    later window keyed by code, as the deviation job needs.
+    """
     bars = (trades.where(F.col("turnover").isNotNull())
                   .groupBy("code", F.to_date("trade_ts").alias("day"),
                            F.date_format("trade_ts", "HHmm").alias("hhmm"))
                   .agg(F.sum("volume").alias("volume"), F.sum("turnover").alias("_turnover")))
+    if by_code:
+        bars = bars.repartition("code")
     day = Window.partitionBy("code", "day").orderBy("hhmm").rowsBetween(
         Window.unboundedPreceding, 0)
     return bars.select(
@@ -110,7 +116,7 @@ def vwap_deviation_of(bars: DataFrame) -> DataFrame:
 
 
 def vwap_deviation(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return vwap_deviation_of(minute_bars(spark, sf_dir))
+    return vwap_deviation_of(minute_bars_of(load_trades(spark, sf_dir), by_code=True))
 
 
 def _trade_side(trades: DataFrame) -> DataFrame:
