@@ -14,7 +14,7 @@ from streamlens.sinks.text import read_text_export, write_text
 ORDER = ["epoch_ms", "distance"]
 
 
-def readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "car_readings")
 
 
@@ -49,7 +49,7 @@ def top_speed_reports(cars: DataFrame, metres: float = 50, lookback_ms: int = 10
 
 
 def car_top_speed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return top_speed_reports(readings(spark, sf_dir))
+    return top_speed_reports(load_readings(spark, sf_dir))
 
 
 def export_top_speed(spark: SparkSession, sf_dir: str, path: str) -> None:
@@ -70,7 +70,7 @@ def speed_every_n(cars: DataFrame, n: int = 3) -> DataFrame:
 
 
 def car_speed_every_three(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return speed_every_n(readings(spark, sf_dir), 3)
+    return speed_every_n(load_readings(spark, sf_dir), 3)
 
 
 def recent_buffer(cars: DataFrame, tick_ms: int = 100, keep_ms: int = 100) -> DataFrame:
@@ -139,12 +139,12 @@ def next_slots(slots: DataFrame, block_ms: int = 3_600_000) -> DataFrame:
 
 
 def car_recent_buffer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return recent_buffer(readings(spark, sf_dir))
+    return recent_buffer(load_readings(spark, sf_dir))
 
 
 def car_readings_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write readings as text lines (a new run replaces what readers see) and
     read them back."""
     path = work_dir(spark, "car_readings_text")
-    write_text(readings(spark, sf_dir).select("car_id", "speed", "distance", "epoch_ms"), path)
+    write_text(load_readings(spark, sf_dir).select("car_id", "speed", "distance", "epoch_ms"), path)
     return read_text_export(spark, path)

@@ -156,3 +156,11 @@ def test_protobuf_fallback_decodes_and_skips_bad(spark, scratch):
                            T.StructField("nginx_time_ms", T.LongType())])
     out = decode_protobuf(msgs, path, "t.PageView", schema).collect()
     assert [tuple(r) for r in out] == [("e1", 7, 123)]
+
+
+def test_command_line_runs_a_job(spark, sf_small, scratch):
+    from streamlens.__main__ import jobs, main
+    assert {"hot_items", "log_metrics", "fund_flow", "keyed_upsert"} <= set(jobs())
+    main(["hot_items", sf_small, scratch + "/out"])
+    assert spark.read.parquet(scratch + "/out").columns == ["window_end", "rank", "item_id",
+                                                             "view_count"]
