@@ -147,3 +147,26 @@ def test_stream_insert_keeps_first_writes(spark, sf, scratch):
     q.awaitTermination()
     assert_same(read_version(spark, folder).select("key", "value"),
                 statement("keyed_insert"), sf)
+
+
+def test_bucketed_stream_upsert_resumes(spark, sf, scratch):
+    from streamlens.streaming.keyed import (read_bucketed, start_bucketed_table,
+                                            stream_upsert_bucketed)
+    changes = spark.read.parquet(os.path.join(sf, "kv_changes.parquet"))
+    src = scratch + "/changes"
+    for i in range(3):
+        changes.where(F.col("change_seq") % 3 == i).coalesce(1).write.parquet(f"{src}/part{i}")
+    folder = scratch + "/table"
+    start_bucketed_table(spark.read.parquet(os.path.join(sf, "kv_rows.parquet")), folder,
+                         ["key"], "change_seq", 8)
+    stream = spark.readStream.schema(changes.schema).option("maxFilesPerTrigger", 1) \
+        .parquet(src + "/*")
+    q = stream_upsert_bucketed(spark, stream, folder, ["key"], "change_seq", scratch + "/ck", 8,
+                               {"processingTime": "0 seconds"})
+    q.processAllAvailable()
+    q.stop()
+    q = stream_upsert_bucketed(spark, stream, folder, ["key"], "change_seq", scratch + "/ck", 8)
+    q.awaitTermination()
+    schema = spark.read.parquet(folder + "/v=000000000000").drop("b").schema
+    final = read_bucketed(spark, folder, schema)
+    assert_same(final.select("key", "value"), statement("keyed_upsert"), sf)
