@@ -19,8 +19,10 @@ def feed_timestamp(day: Column, time: Column) -> Column:
     """
     day_s = day.cast("string")
     time_s = time.cast("string")
-    text = F.concat(day_s, F.lit(" "), F.lpad(time_s, 9, "0"))
-    parsed = F.try_to_timestamp(text, F.lit("yyyyMMdd HHmmssSSS"))
+    # An explicit +0000 offset reads the wall clock as UTC whatever the
+    # session time zone is.
+    text = F.concat(day_s, F.lit(" "), F.lpad(time_s, 9, "0"), F.lit(" +0000"))
+    parsed = F.try_to_timestamp(text, F.lit("yyyyMMdd HHmmssSSS xx"))
     ok = day_s.rlike(FEED_DAY_PATTERN) & time_s.rlike(FEED_TIME_PATTERN)
     return F.when(ok, parsed)
 
@@ -49,3 +51,18 @@ def iso_utc(ts: Column) -> Column:
     """ISO-8601 text of a timestamp in UTC, e.g. ``2026-03-02T00:01:00Z``."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()),
                          "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+_DAY_US = 86_400 * 1_000_000
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of ``ts`` in UTC, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / _DAY_US).cast("int"))
+
+
+def utc_hhmm(ts: Column) -> Column:
+    """``HHmm`` of ``ts`` in UTC, independent of the session time zone."""
+    minute = F.floor(F.pmod(F.unix_micros(ts), F.lit(_DAY_US)) / 60_000_000).cast("int")
+    return F.concat(F.lpad(F.floor(minute / 60).cast("string"), 2, "0"),
+                    F.lpad(F.pmod(minute, F.lit(60)).cast("string"), 2, "0"))

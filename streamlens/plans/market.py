@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamlens.functions.numeric import ratio_half_up
+from streamlens.functions.time import utc_date, utc_hhmm
 from streamlens.operators.emission import chunk_by_count, cumulate, emit_every_n
 from streamlens.operators.joins import window_cogroup, window_join, with_window_start
 from streamlens.operators.ranking import max_row_by
@@ -67,8 +68,8 @@ def minute_bars_of(trades: DataFrame, by_code: bool = False) -> DataFrame:
     later window keyed by code, as the deviation job needs.
     """
     bars = (trades.where(F.col("turnover").isNotNull())
-                  .groupBy("code", F.to_date("trade_ts").alias("day"),
-                           F.date_format("trade_ts", "HHmm").alias("hhmm"))
+                  .groupBy("code", utc_date(F.col("trade_ts")).alias("day"),
+                           utc_hhmm(F.col("trade_ts")).alias("hhmm"))
                   .agg(F.sum("volume").alias("volume"), F.sum("turnover").alias("_turnover")))
     if by_code:
         bars = bars.repartition("code")
@@ -239,7 +240,7 @@ def day_to_date(trades: DataFrame, tick_s: int = 300) -> DataFrame:
     out = cumulate(trades, ["code"], "trade_ts", 86400, tick_s,
                    {"turnover": F.coalesce("turnover", F.lit(0)),
                     "trade_count": F.lit(1).cast("long")})
-    return out.select("code", F.to_date("window_start").alias("day"), "tick", "turnover",
+    return out.select("code", utc_date(F.col("window_start")).alias("day"), "tick", "turnover",
                       "trade_count")
 
 

@@ -46,7 +46,8 @@ def read_trade_csv(spark: SparkSession, path: str, stream: bool = False) -> Data
 def parse_trades(raw: DataFrame) -> DataFrame:
     """Raw trade rows plus ``trade_ts``, ``local_ts`` and ``reject_reason``."""
     day_ok = F.coalesce(F.col("day").rlike(r"^[0-9]{8}\z")
-                        & F.try_to_timestamp(F.col("day"), F.lit("yyyyMMdd")).isNotNull(),
+                        & F.try_to_timestamp(F.concat(F.col("day"), F.lit(" +0000")),
+                                             F.lit("yyyyMMdd xx")).isNotNull(),
                         F.lit(False))
     parsed = evaluate_once(raw, trade_ts=feed_timestamp(F.col("day"), F.col("time")),
                            local_ts=feed_timestamp(F.col("day"), F.col("local_time")),

@@ -101,3 +101,13 @@ def test_every_n_examples(spark):
     assert early == [6, 21]
     assert both == [(6, False), (21, False), (28, True)]
     assert chunks == [6, 15, 7]
+
+
+@pytest.mark.parametrize("name", ["trade_ingest", "minute_bars", "turnover_day_to_date"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    try:
+        assert_same(SQL_CHECKED[name](spark, sf), statement(name), sf)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
