@@ -27,9 +27,9 @@ from pyspark.sql import functions as F
 from streamlens.llm.near_duplicates import bands_of
 
 #: Labelled rows that training reads at most, dealt by a hash of their ids.
-TRAINING_ROWS = 4_000
+TRAINING_ROWS = 6_000
 THRESHOLD = 0.7
-STEM = range(3, 9)
+STEM = range(3, 11)
 
 #: Closed classes of words, in the languages of the corpus.
 TARGETS = {"you", "your", "he", "she", "they", "him", "her", "them", "du", "dich", "dein", "ihr", "euch", "tu",
