@@ -6,15 +6,15 @@ the shingle that arrived first.  Two documents agree in a place with the
 probability Jaccard similarity of their weighted shingles.  A document's process
 ends as soon as no later arrival can come first anywhere.
 
-Sketches are cut into bands; documents equal in a band are candidates, and a pair
-becomes a link only when its full shingles are similar.  Exact copies are one node
-throughout, and a bucket's members are compared with a few of them first, so a
-group of any size costs a few comparisons a member.
+Sketches are cut into bands; documents equal in a band are candidates, and those
+reached from each other over candidates are a family.  Texts are then brought
+together once, by family, and linked where their full shingles are similar.
+Exact copies are one node throughout.  A family too large for a task is cut into
+chunks, and each chunk meets each other one, so no pair is left out.
 """
 
 from __future__ import annotations
 
-from collections import OrderedDict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +29,9 @@ from streamlens.llm.text import mix, shingles, slices
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 20, 5
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
+#: Characters of a tile of families, or of a chunk of a large one.
+TILE_CHARS = 4_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,54 +73,82 @@ def bands_of(texts: list[str | None]) -> list[np.ndarray | None]:
     return out
 
 
-def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """The larger of the Jaccard and the probability Jaccard similarity of two
-    texts, each given as its sorted distinct shingles and their weights."""
-    (x, v), (y, w) = a, b
-    _, i, j = np.intersect1d(x, y, assume_unique=True, return_indices=True)
-    if not len(i):
-        return 0.0
-    plain = len(i) / (len(x) + len(y) - len(i))
-    # Sum over shared i of 1 / sum over j of max(v[j] / v[i], w[j] / w[i]): by the
-    # ratio of the two weights, the first term is the larger from some j on.
-    p, q = v[i], w[j]
-    order = np.argsort(p / q)
-    p, q = p[order], q[order]
-    above = np.cumsum(p[::-1])[::-1] + v.sum() - p.sum()
-    below = np.cumsum(q) - q + w.sum() - q.sum()
-    return max(plain, float(np.sum(1 / (above / p + below / q))))
-
-
-def verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows ``a``, ``b`` and their texts, those pairs whose texts are similar."""
-    known: OrderedDict[bytes, tuple] = OrderedDict()
-
-    def shingled(ids, texts):
-        new = {bytes(i): t for i, t in zip(ids, texts) if bytes(i) not in known}
-        ids, texts = list(new), list(new.values())
-        for part in slices([len(t or "") for t in texts], SLICE_BYTES):
-            doc, element, count = shingles(texts[part], SHINGLE_WORDS)
-            at = np.searchsorted(doc, np.arange(len(texts[part]) + 1))
-            for k, i in enumerate(ids[part]):
-                known[i] = element[at[k]:at[k + 1]], weights(count[at[k]:at[k + 1]])
-
-    for batch in batches:
-        for part in slices([len(x) + len(y) for x, y in zip(batch.text_a, batch.text_b)], 2 * SLICE_BYTES):
-            own = batch.iloc[part]
-            shingled(own.a, own.text_a)
-            shingled(own.b, own.text_b)
-            good = [similarity(known[bytes(a)], known[bytes(b)]) >= SIMILARITY for a, b in zip(own.a, own.b)]
-            yield own.loc[good, ["a", "b"]]
-            while len(known) > 256:
-                known.popitem(last=False)
-
-
-def confirm(pairs: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame:
-    """The pairs ``a``, ``b`` of nodes that are similar by their full texts."""
-    a = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    b = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    return work.keep(pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b")
-                     .mapInPandas(verified, "a binary, b binary"), "confirmed")
+def linked(start: np.ndarray, codes: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join all sets reached from each other over similarities of 0.8 or more.
+
+    Set i is ``codes[start[i]:start[i + 1]]``, small whole numbers.  Each set is
+    compared at once with all that no link has reached yet.
+    """
+    out, todo = [], []
+    size, marks = np.diff(start), np.zeros(codes.max(initial=0) + 1, np.int32)
+    rest, flat = np.arange(len(size)), codes
+    while len(rest):
+        if todo:
+            one, near = todo.pop(), None
+        else:
+            one, near = rest[0], np.arange(len(rest)) == 0
+        own = codes[start[one]:start[one + 1]]
+        marks[own] = 1
+        both = np.add.reduceat(marks[flat], np.cumsum(size[rest]) - size[rest])
+        marks[own] = 0
+        alike = both >= SIMILARITY * (size[one] + size[rest] - both)
+        found = rest[alike if near is None else alike & ~near]
+        out += [(int(one), int(i)) for i in found]
+        todo += found.tolist()
+        gone = alike if near is None else alike | near
+        if gone.any():
+            flat, rest = flat[np.repeat(~gone, size[rest])], rest[~gone]
+    return out
+
+
+def link_families(rows: pd.DataFrame) -> pd.DataFrame:
+    """The links ``a``, ``b`` among the nodes of one tile of families (``family``, ``node``, ``text``)."""
+    rows = rows.sort_values(["family", "node"], ignore_index=True)
+    parts = [shingles(list(rows.text[part]), SHINGLE_WORDS) for part in slices([len(t) for t in rows.text], SLICE_BYTES)]
+    counts = np.concatenate([np.bincount(doc, minlength=part.stop - part.start) for (doc, _, _), part in
+                             zip(parts, slices([len(t) for t in rows.text], SLICE_BYTES))])
+    element = np.concatenate([e for _, e, _ in parts])
+    start = np.concatenate(([0], np.cumsum(counts)))
+    edge = np.flatnonzero(np.concatenate(([True], rows.family.to_numpy()[1:] != rows.family.to_numpy()[:-1], [True])))
+    pairs = []
+    for i, j in zip(edge, edge[1:]):
+        if j - i > 1:
+            codes = np.unique(element[start[i]:start[j]], return_inverse=True)[1]
+            pairs += [(rows.node[i + a], rows.node[i + b]) for a, b in linked(start[i:j + 1] - start[i], codes)]
+    return pd.DataFrame(pairs, columns=["a", "b"])
+
+
+def families(rows: DataFrame, work: Workspace) -> DataFrame:
+    """``code`` (a hash of the node) and ``family`` of every node that shares a band with another.
+
+    Two nodes with one code only make a family larger.
+    """
+    bucket = rows.where("bands is not null").select(F.xxhash64("node").alias("code"), "bands").distinct()
+    bucket = work.keep(bucket.select("code", F.explode("bands").alias("bucket")), "buckets")
+    first = (bucket.groupBy("bucket").agg(F.min("code").alias("a"), F.max("code").alias("most"))
+             .where("a < most").select("bucket", "a"))
+    pairs = work.keep(bucket.join(first, "bucket").where("a <> code").select("a", F.col("code").alias("b")).distinct(),
+                      "candidates")
+    return components(pairs, work).select(F.col("node").alias("code"), F.col("component").alias("family"))
+
+
+def tiles(texts: DataFrame) -> DataFrame:
+    """Deal ``texts`` (``family``, ``node``, ``text``) into tiles of bounded size; adds ``tile``.
+
+    Small families share tiles.  A large one is cut into chunks, and there is a
+    tile for each two of them.
+    """
+    sizes = texts.groupBy("family").agg(F.sum(F.length("text") + 100).alias("size"))
+    total = sizes.agg(F.sum("size")).first()[0] or 0
+    chunks = F.ceil(F.col("size") / TILE_CHARS).cast("int")
+    whole = F.array(F.struct(F.lit(0).alias("i"), F.pmod(F.xxhash64("family"), F.lit(total // TILE_CHARS + 1)).cast("int").alias("j")))
+    own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), F.col("chunks") - 1), lambda other: F.struct(
+        F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
+    dealt = texts.join(sizes.select("family", chunks.alias("chunks")), "family")
+    one = F.col("chunks") == 1
+    return dealt.withColumn("at", F.explode(F.when(one, whole).otherwise(pairs))).select(
+        "family", "node", "text", F.struct(F.when(one, 0).otherwise(F.col("family")).alias("family"), "at").alias("tile"))
 
 
 def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -141,40 +171,10 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
             yield pd.DataFrame({"doc_id": x.doc_id, "node": x.node, "bands": bands_of(list(x.text))})
 
     rows = work.keep(docs.mapInPandas(sketched, "doc_id long, node binary, bands array<long>"), "sketches")
-    nodes = rows.where("bands is not null").select("node", "bands").distinct()
-    bucket = work.keep(nodes.select("node", F.explode("bands").alias("bucket")), "buckets")
-    shared = bucket.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    bucket = work.keep(bucket.join(shared, "bucket"), "shared-buckets")
-    texts = docs.where("node is not null").select("node", "text")
-    wanted = bucket.select("node").distinct()
-    texts = work.keep(texts.join(wanted, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")), "texts")
-    links, most, hubs = None, rows.count(), 1
-    while True:
-        # Compare every member of a bucket with its hubs, which then leave the bucket.
-        part = F.pmod(F.xxhash64("node", F.lit(hubs)), F.lit(hubs))
-        hub = bucket.groupBy("bucket", part.alias("part")).agg(F.min("node").alias("hub")).select("bucket", "hub")
-        tried = bucket.join(hub, "bucket").where("node <> hub")
-        tried = tried.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        found = confirm(tried, texts, work)
-        links = found if links is None else links.unionByName(found)
-        groups = components(links, work)
-        bucket = bucket.join(hub.withColumnRenamed("hub", "node"), ["bucket", "node"], "left_anti")
-        bucket = (bucket.select("bucket", "node").join(groups, "node", "left")
-                  .withColumn("component", F.coalesce("component", "node")))
-        # What is left to compare: members of one bucket that are not yet in one group.
-        sizes = bucket.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket")
-        sizes = sizes.agg(F.count("*").alias("groups"), ((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2)
-                          .alias("pairs")).where("groups > 1")
-        bucket = work.keep(bucket.join(sizes, "bucket").select("bucket", "node", "component", "pairs"), "open-buckets")
-        rest = sizes.agg(F.sum("pairs")).first()[0] or 0
-        if rest <= most:
-            break
-        hubs *= 4
-    if rest:
-        other = bucket.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-        pairs = bucket.withColumnRenamed("node", "a").join(other, "bucket").where("component < other")
-        links = links.unionByName(confirm(pairs.select("a", "b").distinct(), texts, work))
-        groups = components(links, work)
+    texts = (docs.where("node is not null").withColumn("code", F.xxhash64("node")).join(families(rows, work), "code")
+             .groupBy("node").agg(F.first("family").alias("family"), F.first("text").alias("text")))
+    links = tiles(work.keep(texts, "texts")).groupBy("tile").applyInPandas(link_families, "a binary, b binary")
+    groups = components(work.keep(links, "links"), work)
     member = rows.select("doc_id", "node").join(groups, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     least = member.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("group_id"))

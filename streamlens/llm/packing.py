@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.text import slices
+from streamlens.llm.text import record_slices
 from streamlens.llm.tokens import encoder
 
 SCHEMA = ("doc_id long, start long, length long, loss_tokens long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 POOL = 1024
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -125,10 +125,10 @@ def pack_examples(examples: DataFrame, tokenizer: str, end_id: int, limits: Limi
             return pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)], names)
 
         for batch in batches:
-            ids, texts, prompts = (batch[c].to_pylist() for c in ("doc_id", "text", "prompt"))
-            for cut in slices([len(t or "") + len(p or "") for t, p in zip(texts, prompts)], SLICE_BYTES):
-                before, own = encoder(tokenizer).encode(prompts[cut]), encoder(tokenizer).encode(texts[cut])
-                for doc_id, p, t in zip(ids[cut], before, own):
+            for part in record_slices(batch, ["text", "prompt"], SLICE_BYTES):
+                ids, texts, prompts = (part[c].to_pylist() for c in ("doc_id", "text", "prompt"))
+                before, own = encoder(tokenizer).encode(prompts), encoder(tokenizer).encode(texts)
+                for doc_id, p, t in zip(ids, before, own):
                     packer.add(doc_id, p + t + end, len(p) // 4)
                 yield placed()
         packer.finish()

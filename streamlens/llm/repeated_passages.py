@@ -23,7 +23,7 @@ from streamlens.llm.text import SpanHasher, slices, words_of
 #: Half the length from which a repeated passage is sure to be removed whole.
 RUN_WORDS = 25
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$")
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def runs(texts: list[str | None], least: int = RUN_WORDS) -> tuple[np.ndarray, ...]:

@@ -6,6 +6,8 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 WORD = re.compile(r"\w+")
 #: Odd, so that it has an inverse modulo 2**64.
@@ -40,6 +42,13 @@ def slices(sizes: list[int], most: int) -> Iterator[slice]:
         yield slice(start, len(sizes))
 
 
+def record_slices(batch: pa.RecordBatch, columns: list[str], most: int) -> Iterator[pa.RecordBatch]:
+    """Cut an Arrow batch where its text columns have reached about ``most`` bytes, before they become strings."""
+    sizes = sum(pc.fill_null(pc.binary_length(batch[c]), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    for part in slices(sizes.tolist(), most):
+        yield batch.slice(part.start, part.stop - part.start)
+
+
 class SpanHasher:
     """Hashes of byte spans of one buffer of lines, each from two prefix sums.
 

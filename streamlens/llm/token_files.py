@@ -14,14 +14,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.text import slices
+from streamlens.llm.text import record_slices
 from streamlens.llm.tokens import encoder
 
 SCHEMA = "doc_id long, n_tokens long, part int, part_start long, ids array<int>"
 #: Delta-encoded values in both list and scalar columns, row groups of 64 MB, pages of 64 kB.
 LAYOUT = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false",
           "parquet.block.size": str(64 << 20), "parquet.page.size": str(64 << 10), "compression": "zstd"}
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -35,15 +35,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch["text"].to_pylist()
-            for cut in slices([len(t or "") for t in texts], SLICE_BYTES):
-                own = [x + end for x in encoder(tokenizer).encode(texts[cut])]
+            for cut in record_slices(batch, ["text"], SLICE_BYTES):
+                own = [x + end for x in encoder(tokenizer).encode(cut["text"].to_pylist())]
                 stops = [0]
                 for x in own:
                     stops.append(stops[-1] + len(x) // 4)
                 ids = pa.Array.from_buffers(pa.int32(), stops[-1], [None, pa.py_buffer(b"".join(own))])
                 yield pa.record_batch({
-                    "doc_id": batch["doc_id"][cut.start:cut.stop],
+                    "doc_id": cut["doc_id"],
                     "n_tokens": pa.array([b - a for a, b in zip(stops, stops[1:])], pa.int64()),
                     "part": pa.array([part] * len(own), pa.int32()),
                     "part_start": pa.array([start + a for a in stops[:-1]], pa.int64()),

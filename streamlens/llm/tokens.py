@@ -13,7 +13,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: A word with the white space before it.  Byte-level vocabularies never join
 #: tokens over its end, so a text's ids are those of its words, one after another.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MEMORY = 700_000
+#: Words remembered at most; those not met again for half as many new ones are forgotten.
+MEMORY = 500_000
 
 
 class Encoder:
@@ -25,13 +26,16 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        known = self.known
-        if len(known) > MEMORY:
-            known.clear()
+        if len(self.known) > MEMORY // 2:
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
         words = [WORD.findall(t or "") for t in texts]
-        new = iter({w for own in words for w in own if w not in known})
+        new = {w for own in words for w in own if w not in known}
+        known.update({w: older[w] for w in new if w in older})
+        new = iter([w for w in new if w not in older])
         while part := list(islice(new, 4096)):
             for w, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
                 known[w] = np.array(e.ids, "<u4").tobytes()

@@ -18,6 +18,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from streamlens.llm.near_duplicates import bands_of
 
 #: Labelled rows that training reads at most, dealt by a hash of their ids.
-TRAINING_ROWS = 6_000
+TRAINING_ROWS = 4_000
 THRESHOLD = 0.7
 STEM = range(3, 11)
 
@@ -117,7 +118,7 @@ def learn_insults(texts: list[str], toxic: list[int]) -> dict[str, float]:
     several words share it, none of them makes up most of it, and no longer stem
     says as much.
     """
-    words = [{w for w in TOKEN.findall((t or "").lower()) if len(w) > 2} for t in texts]
+    words = [{intern(w) for w in TOKEN.findall((t or "").lower()) if len(w) > 2} for t in texts]
     bad = Counter(w for own, label in zip(words, toxic) if label for w in own)
     stems, most = Counter(), Counter()
     for own, label in zip(words, toxic):

@@ -1,9 +1,11 @@
 import random
 
 import numpy as np
+import pytest
 
+from streamlens.llm import near_duplicates
 from streamlens.llm.near_duplicates import (
-    bands_of, drop_near_duplicates, group_near_duplicates, similarity, sketch, weights)
+    bands_of, drop_near_duplicates, group_near_duplicates, sketch, weights)
 from streamlens.llm.text import shingles
 
 SCHEMA = "doc_id long, text string, group_id string, lang string"
@@ -30,7 +32,9 @@ def made_up_documents(seed=3):
     return docs + ["", "", None, "!!!", "!!!", "one two", "one two", "one three", docs[0], docs[0].upper()]
 
 
-def test_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("tile_chars", [near_duplicates.TILE_CHARS, 3_000])
+def test_groups_equal_brute_force(spark, monkeypatch, tile_chars):
+    monkeypatch.setattr(near_duplicates, "TILE_CHARS", tile_chars)
     texts = made_up_documents()
     rows = [(i, t, "x", None) for i, t in enumerate(texts)]
     parent = list(range(len(texts)))
@@ -63,8 +67,6 @@ def test_sketch_estimates_probability_jaccard():
     v, u = dict(zip(element[x], weights(count[x]))), dict(zip(element[y], weights(count[y])))
     exact = sum(1 / sum(max(v.get(j, 0) / v[i], u.get(j, 0) / u[i]) for j in v | u) for i in v.keys() & u)
     assert abs(np.mean(kept[0] == kept[1]) - exact) < 0.02
-    fast = similarity((element[x], weights(count[x])), (element[y], weights(count[y])))
-    assert fast >= exact - 1e-9
 
 
 def test_empty_tables_and_wordless_texts(spark):
