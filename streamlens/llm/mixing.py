@@ -143,12 +143,11 @@ def row_key():
 def mixed_documents(docs: DataFrame, **how) -> DataFrame:
     """The mix itself: a row of ``docs`` for every time its text is taken, the last cut to the words taken.
 
-    Documents without words are in no mix.  Equal rows count as one document.
+    Documents without words are in no mix.  Equal rows are taken alike.
     """
-    taken = (mix_sources(docs.dropDuplicates(["doc_id", "text"]), **how).where("taken > 0")
-             .select(F.col("doc_id").alias("__id"), F.col("key").alias("__key"), F.col("size").alias("__size"),
-                     F.col("taken").alias("__taken")))
-    rows = docs.dropDuplicates(["doc_id", "text"]).withColumn("__key", row_key()).join(taken, "__key")
+    taken = (mix_sources(docs, **how).groupBy(F.col("doc_id").alias("__id"), F.col("key").alias("__key"))
+             .agg(F.max("size").alias("__size"), F.floor(F.avg("taken")).alias("__taken")).where("__taken > 0"))
+    rows = docs.withColumn("__key", row_key()).join(taken, "__key")
     rows = rows.where(F.col("doc_id").eqNullSafe(F.col("__id"))).withColumn(
         "__words", F.explode(F.transform(F.sequence(F.lit(0), F.floor((F.col("__taken") - 1) / F.col("__size"))),
                                          lambda n: F.least("__size", F.col("__taken") - n * F.col("__size")))))

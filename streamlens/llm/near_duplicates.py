@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import components
-from streamlens.llm.tables import Workspace
+from streamlens.llm.tables import Workspace, texts_to_python
 from streamlens.llm.text import mix, shingles, slices
 
 SHINGLE_WORDS = 5
@@ -162,6 +162,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     a null id stays null unless the group has another.
     """
     spark = docs.sparkSession
+    texts_to_python(spark)
     work = Workspace(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     docs = docs.withColumn("node", F.when(F.length("text") > 0, F.unhex(F.md5("text"))))

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.tables import texts_to_python
 from streamlens.llm.text import record_slices
 from streamlens.llm.tokens import encoder
 
@@ -112,6 +113,7 @@ def pack_examples(examples: DataFrame, tokenizer: str, end_id: int, limits: Limi
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``
     in that sequence.  Equal rows are separate examples.
     """
+    texts_to_python(examples.sparkSession)
     end = end_id.to_bytes(4, "little")
     names = [f.split()[0] for f in SCHEMA.split(", ")]
     kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]

@@ -17,13 +17,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from streamlens.llm.tables import Workspace
+from streamlens.llm.tables import Workspace, texts_to_python
 from streamlens.llm.text import SpanHasher, slices, words_of
 
 #: Half the length from which a repeated passage is sure to be removed whole.
 RUN_WORDS = 25
 SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+$")
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 
 def runs(texts: list[str | None], least: int = RUN_WORDS) -> tuple[np.ndarray, ...]:
@@ -77,6 +77,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     Rows with equal ids count as one document, of which none repeats the other;
     rows with a null id or text have no part.
     """
+    texts_to_python(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = Workspace(docs.sparkSession, "repeated-passages").keep(
         docs.where("doc_id is not null and text is not null").mapInPandas(

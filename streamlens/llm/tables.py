@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.session import work_dir
 
 
+def texts_to_python(spark: SparkSession) -> None:
+    """Send Python at most 1,000 rows at a time: texts are long, and a worker holds a batch several times over."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 class Workspace:
     """A fresh shared folder for one run; each table is written once and read back.
 
@@ -14,7 +19,7 @@ class Workspace:
     reading of its part of the table, not the work before it.
     """
 
-    def __init__(self, spark, job: str):
+    def __init__(self, spark: SparkSession, job: str):
         self.spark, self.path, self.count = spark, work_dir(spark, job), 0
 
     def keep(self, df: DataFrame, name: str = "table") -> DataFrame:

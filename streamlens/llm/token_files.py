@@ -14,6 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.llm.tables import texts_to_python
 from streamlens.llm.text import record_slices
 from streamlens.llm.tokens import encoder
 
@@ -30,6 +31,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     A file holds one range of ids.  A null text is empty: its only id is
     ``end_id``.  Null document ids come first; equal ids are ordered by text.
     """
+    texts_to_python(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.near_duplicates import bands_of
+from streamlens.llm.tables import texts_to_python
 
 #: Labelled rows that training reads at most, dealt by a hash of their ids.
 TRAINING_ROWS = 4_000
@@ -56,6 +57,7 @@ PRIOR_BIAS = -3.0
 TOKEN = re.compile(r"\w+|[.!?;:\n]")
 CLASSES = {**dict.fromkeys(TARGETS, "t"), **dict.fromkeys(THREATS, "h"), **dict.fromkeys(NEGATIONS, "n"),
            **dict.fromkeys(REPORTS, "r"), **dict.fromkeys(".!?;:\n", "|")}
+PLAIN = {symbol: (symbol, 1.0) for symbol in "thnro|"}
 
 
 @dataclass(frozen=True)
@@ -77,11 +79,11 @@ class Scorer(dict):
         self.model = model
 
     def __missing__(self, word: str) -> tuple[str, float]:
-        if len(self) > 500_000:
+        if len(self) > 300_000:
             self.clear()
         known = self.model.insults
         weight = max([known.get(word, 0.0), *(known.get(word[:k] + "*", 0.0) for k in STEM if k <= len(word))])
-        self[word] = out = ("i", weight) if weight else (CLASSES.get(word, "o"), 1.0)
+        self[word] = out = ("i", weight) if weight else PLAIN[CLASSES.get(word, "o")]
         return out
 
     def clauses(self, text: str | None) -> np.ndarray:
@@ -184,6 +186,7 @@ def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
     and the clause weights on the other, then the insults again on all.  Without
     labelled rows the model knows no insults and the grammar keeps its prior.
     """
+    texts_to_python(labelled.sparkSession)
     sample = (labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).toPandas())
     return fit(list(sample.text), list(sample.toxic))
