@@ -16,8 +16,9 @@ def ratio_half_up(num: Column, den: Column, scale: int, precision: int = 38) ->
     n = num.cast("decimal(38,0)")
     d = den.cast("decimal(38,0)")
     factor = F.lit(10 ** scale).cast("decimal(38,0)")
-    q = (F.lit(2) * F.abs(n) * factor + F.abs(d)) / (F.lit(2) * F.abs(d))
-    q_int = F.floor(q).cast("decimal(38,0)")
+    whole, part = F.lit(2) * F.abs(n) * factor + F.abs(d), F.lit(2) * F.abs(d)
+    # Decimal division rounds; a multiple of the divisor divides exactly.
+    q_int = F.when(d != 0, (whole - whole % part) / part).cast("decimal(38,0)")
     signed = F.when((n < 0) != (d < 0), -q_int).otherwise(q_int)
     value = (signed / factor).cast(f"decimal({precision},{scale})")
     return F.when(d != 0, value)

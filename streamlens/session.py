@@ -73,21 +73,3 @@ def read_table_stream(spark: SparkSession, sf_dir: str, name: str, **options):
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.parquet(sf_dir)
-
-
-def spread(df):
-    """Spread a source read in fewer splits than the cluster has cores.
-
-    CPU-heavy decoding (JSON, regex tokenising) runs in the scan's tasks, so
-    a source stored as a handful of large row groups would run on a handful
-    of cores.  When the scan has fewer partitions than the default
-    parallelism the rows are redistributed round-robin first; with more it
-    is returned unchanged, so a large input pays no extra shuffle.  Streams
-    are returned unchanged too (each micro-batch is already spread).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

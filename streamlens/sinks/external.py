@@ -9,6 +9,9 @@ and keeps at most ``capacity`` requests in flight, so total concurrency is
 from __future__ import annotations
 
 import concurrent.futures as cf
+import queue
+import threading
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -24,7 +27,7 @@ def enrich_async(df: DataFrame, key: str, make_lookup: Callable[[], Callable[[ob
 
     ``make_lookup()`` is called once per task and returns the request
     function.  At most ``capacity`` requests are in flight per task; a
-    request that fails or exceeds ``timeout_s`` gives null.  ``ordered``
+    request that fails or takes over ``timeout_s`` itself gives null.  ``ordered``
     keeps the input order within each Arrow batch; otherwise rows are
     emitted as their answers arrive.
     """
@@ -32,35 +35,39 @@ def enrich_async(df: DataFrame, key: str, make_lookup: Callable[[], Callable[[ob
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         lookup = make_lookup()
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
-            for pdf in batches:
-                keys = pdf[key].tolist()
-                results: list = [None] * len(keys)
-                order: list[int] = []
-                pending: dict = {}
-                nxt = 0
-                while nxt < len(keys) or pending:
-                    while nxt < len(keys) and len(pending) < capacity:
-                        pending[pool.submit(lookup, keys[nxt])] = nxt
-                        nxt += 1
-                    done, _ = cf.wait(pending, timeout=timeout_s,
-                                      return_when=cf.FIRST_COMPLETED)
-                    if not done:
-                        for fut, i in pending.items():
-                            fut.cancel()
-                            order.append(i)
-                        pending.clear()
-                        continue
-                    for fut in done:
-                        i = pending.pop(fut)
-                        try:
-                            results[i] = fut.result()
-                        except Exception:
-                            results[i] = None
+        for pdf in batches:
+            keys, answers = pdf[key].tolist(), queue.SimpleQueue()
+            results: list = [None] * len(keys)
+            order: list[int] = []
+            deadlines: dict[int, float] = {}
+
+            def ask(i: int) -> None:
+                try:
+                    answers.put((i, lookup(keys[i])))
+                except Exception:
+                    answers.put((i, None))
+
+            # Threads rather than a pool: a request that hangs holds up neither
+            # the others nor the end of the task.
+            started = 0
+            while started < len(keys) or deadlines:
+                while started < len(keys) and len(deadlines) < capacity:
+                    deadlines[started] = time.monotonic() + timeout_s
+                    threading.Thread(target=ask, args=(started,), daemon=True).start()
+                    started += 1
+                try:
+                    i, answer = answers.get(timeout=max(0.0, min(deadlines.values()) - time.monotonic()))
+                    if deadlines.pop(i, None) is not None:
+                        results[i] = answer
                         order.append(i)
-                outp = pdf.copy()
-                outp[out] = results
-                yield outp if ordered else outp.iloc[order]
+                except queue.Empty:
+                    late = [i for i, end in deadlines.items() if end <= time.monotonic()]
+                    for i in late:
+                        del deadlines[i]
+                    order += late
+            outp = pdf.copy()
+            outp[out] = results
+            yield outp if ordered else outp.iloc[order]
 
     return df.mapInPandas(run, schema)
 

@@ -14,10 +14,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def plain_number(number: Column) -> Column:
+    """A double in its shortest exact digits, without an exponent up to 20 digits."""
+    text = number.cast("string")
+    plain = F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(plain, text)).otherwise(text)
+
+
 def text_line(df: DataFrame, sep: str = ", ") -> Column:
     """The row's fields as text joined by ``sep``; nulls are written ``null``."""
-    return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("null"))
-                              for c in df.columns])
+    return F.concat_ws(sep, *[F.coalesce(
+        plain_number(F.col(c)) if kind == "double" else F.col(c).cast("string"), F.lit("null"))
+        for c, kind in df.dtypes])
 
 
 def write_text(df: DataFrame, path: str, sep: str = ", ") -> str:

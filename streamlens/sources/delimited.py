@@ -43,12 +43,13 @@ def decode_protobuf(messages: DataFrame, descriptor_file: str, message_name: str
         pass
 
     names = [f.name for f in schema.fields]
+    with open(descriptor_file, "rb") as fh:
+        descriptor = fh.read()  # travels with the job; executors need no copy of the file
 
     def run(batches):
         import pandas as pd
         from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-        with open(descriptor_file, "rb") as fh:
-            fds = descriptor_pb2.FileDescriptorSet.FromString(fh.read())
+        fds = descriptor_pb2.FileDescriptorSet.FromString(descriptor)
         pool = descriptor_pool.DescriptorPool()
         for fd in fds.file:
             pool.Add(fd)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
 from streamlens.operators.ranking import top_n
+from streamlens.plans.clicks import first_seen_items_of, item_window_counts
 from streamlens.sinks.once import write_once
 
 _US = 1_000_000
@@ -43,51 +44,40 @@ def batch_folder_sink(out_dir: str, fmt: str = "parquet") -> Callable[[DataFrame
     return sink
 
 
-def sliding_view_counts_stream(clicks: DataFrame, size_s: int = 3600, slide_s: int = 300,
-                               delay: str = "3 hours") -> DataFrame:
-    """Streaming view counts per item and sliding window, emitted once the
-    watermark (latest event time minus ``delay``) passes the window end."""
-    views = (clicks.where((F.col("behavior") == "pv") & F.col("epoch_s").isNotNull())
-                   .withColumn("ts", F.timestamp_seconds("epoch_s"))
-                   .withWatermark("ts", delay))
-    counts = views.groupBy("item_id", F.window("ts", f"{size_s} seconds",
-                                               f"{slide_s} seconds").alias("w")).count()
-    return counts.select("item_id", F.col("w.end").alias("window_end"),
-                         F.col("count").alias("view_count"))
+def hot_items_stream(clicks: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Count each batch's views per item and sliding window, one folder per batch.
 
-
-def hot_items_stream(spark: SparkSession, clicks: DataFrame, out_dir: str, checkpoint: str,
-                     n: int = 3, delay: str = "3 hours", trigger: dict | None = None):
-    """Top-``n`` items per completed sliding window, written per batch.
-
-    Append mode releases each (item, window) count exactly once, when the
-    window can no longer change, so ranking the released counts of a batch
-    by window is final.
+    ``hot_items_so_far`` adds the counts up, so windows still open are included
+    and a click counts however late it arrives.
     """
-    counts = sliding_view_counts_stream(clicks, delay=delay)
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_once(item_window_counts(batch), f"{out_dir}/batch={batch_id:012d}")
+
+    return run_resumable(clicks, step, checkpoint, trigger)
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        ranked = top_n(batch, ["window_end"], [F.col("view_count").desc(),
-                                               F.col("item_id").asc()], n)
-        out = ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id",
-                            "view_count")
-        write_once(out, f"{out_dir}/batch={batch_id:012d}")
 
-    return run_resumable(counts, rank, checkpoint, trigger)
+def hot_items_so_far(spark: SparkSession, out_dir: str, n: int = 3) -> DataFrame:
+    """The top ``n`` items of every window, of all clicks that the stream has counted."""
+    counts = spark.read.parquet(out_dir).groupBy("item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
+    ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
+    return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "view_count")
 
 
-def first_seen_stream(clicks: DataFrame, keys: Sequence[str] = ("user_id", "item_id"),
-                      ts: str = "epoch_s", delay: str = "1 day") -> DataFrame:
-    """Streaming distinct on ``keys`` with state bounded by a watermark.
+def stage_first_seen(clicks: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Write each batch's first row per user and item, one folder per batch.
 
-    Emits one row per key in arrival order (within a micro-batch, any one of
-    the key's rows); state for a key is dropped once the watermark passes its
-    first event time plus ``delay``.  For the first row by an explicit order
-    use ``streaming.stateful.first_seen_ordered_stream``.
+    ``first_seen_so_far`` takes the first of these, so a row that arrives late
+    still wins, however much later its batch comes.
     """
-    timed = (clicks.where(F.col(ts).isNotNull())
-                   .withColumn("_ts", F.timestamp_seconds(ts)).withWatermark("_ts", delay))
-    return timed.dropDuplicatesWithinWatermark(list(keys)).drop("_ts")
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_once(first_seen_items_of(batch), f"{out_dir}/batch={batch_id:012d}")
+
+    return run_resumable(clicks, step, checkpoint, trigger)
+
+
+def first_seen_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each user's first row with each item among all staged batches."""
+    return first_seen_items_of(spark.read.parquet(out_dir))
 
 
 def window_join_stream(left: DataFrame, right: DataFrame, keys: Sequence[str], size_s: float,

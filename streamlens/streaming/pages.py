@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,37 +25,46 @@ def insert_warehouse_rows(spark: SparkSession, rows: DataFrame, table_dir: str)
     The table is partitioned by date and only the dates present in ``rows``
     are read back for the check.  Re-running the same rows appends nothing.
     """
-    try:
+    if holds_files(spark, table_dir):
         existing = spark.read.parquet(table_dir).select("nginx_date", "event_id")
         # Joining on the partition column lets dynamic partition pruning read
         # only the dates present in the batch.
         existing = existing.join(rows.select("nginx_date").distinct(), "nginx_date", "left_semi")
         rows = rows.join(existing, ["nginx_date", "event_id"], "left_anti")
-    except AnalysisException:
-        pass
     rows.write.mode("append").partitionBy("nginx_date").parquet(table_dir)
 
 
+def holds_files(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark write has left anything at ``path``."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(place)) and any(not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(place))
+
+
 def load_page_views_stream(spark: SparkSession, views: DataFrame, table_dir: str,
-                           checkpoint: str, delay: str = "1 day", trigger: dict | None = None):
-    """Continuously insert distinct page views into the warehouse table."""
-    timed = (decodable(views).withColumn("_ts", F.timestamp_millis("nginx_time_ms"))
-                             .withWatermark("_ts", delay)
-                             .dropDuplicatesWithinWatermark(["event_id"]))
+                           checkpoint: str, trigger: dict | None = None):
+    """Continuously insert distinct page views into the warehouse table.
 
+    An event repeated within a batch is inserted once, and one that the table
+    has is skipped; no event is too late.
+    """
     def step(batch: DataFrame, batch_id: int) -> None:
-        insert_warehouse_rows(spark, widen_page_views(batch), table_dir)
+        insert_warehouse_rows(spark, widen_page_views(batch.dropDuplicates(["event_id"])), table_dir)
 
-    writer = timed.writeStream.option("checkpointLocation", checkpoint)
+    writer = decodable(views).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.foreachBatch(step).start()
 
 
 def load_cells_stream(spark: SparkSession, views: DataFrame, cells_dir: str, checkpoint: str,
                       trigger: dict | None = None):
-    """Continuously write each batch's page views as cells, one folder per batch."""
+    """Continuously write the cells of each new event, one folder per batch."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_once(page_view_cells(batch), f"{cells_dir}/batch={batch_id:012d}")
+        cells = page_view_cells(batch)
+        if holds_files(spark, cells_dir):
+            written = spark.read.parquet(cells_dir).select("row_key").distinct()
+            cells = cells.join(written, "row_key", "left_anti").select(*cells.columns)
+        write_once(cells, f"{cells_dir}/batch={batch_id:012d}")
 
     writer = decodable(views).writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"availableNow": True}))

@@ -164,3 +164,26 @@ def test_command_line_runs_a_job(spark, sf_small, scratch):
     main(["hot_items", sf_small, scratch + "/out"])
     assert spark.read.parquet(scratch + "/out").columns == ["window_end", "rank", "item_id",
                                                              "view_count"]
+
+
+def test_a_slow_request_is_null_at_its_own_deadline(spark):
+    import time
+
+    def service():
+        def answer(k):
+            time.sleep(30 if k == 3 else 0.05)
+            return str(k)
+        return answer
+
+    start = time.monotonic()
+    df = spark.range(40).coalesce(1).selectExpr("id as k")
+    out = enrich_async(df, "k", service, capacity=2, timeout_s=1.0).collect()
+    assert [r.result for r in out] == [None if k == 3 else str(k) for k in range(40)]
+    assert time.monotonic() - start < 25
+
+
+def test_large_distances_are_written_in_plain_digits(spark):
+    from streamlens.sinks.text import text_line
+    rows = [(12345678.9, "12345678.9"), (1e7, "10000000.0"), (0.00012, "0.00012"), (5.25, "5.25"), (None, "null")]
+    got = spark.createDataFrame(rows, "d double, wanted string")
+    assert all(r.line == r.wanted for r in got.select(text_line(got.select("d")).alias("line"), "wanted").collect())

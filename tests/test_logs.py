@@ -135,3 +135,14 @@ def test_late_updates_revisions(spark, sf):
         assert [r.event_count for r in revs] == [base.get(end, 0) + i
                                                  for i in range(1, len(revs) + 1)]
     assert len(late) <= labels.where("is_late").count()
+
+
+def test_json_values_are_decoded_strictly(spark):
+    # Made-up messages: number texts, text after the object, single quotes, numbers inside strings.
+    head = '{"dateTime": "2026-03-02T00:00:00Z", "level": "a\\"1\\" -2", "content": '
+    values = [head + '{"rt": 1.50, "n": 1e3, "s": "x 7.0", "k2": -0}}', head + "{}} tail", head + "{}},{}",
+              "{'dateTime': '2026-03-02T00:00:00Z'}", head + '{"n": 01}}']
+    from streamlens.sources.logs import decode_logs
+    rows = decode_logs(spark.createDataFrame([(v,) for v in values], "value string")).collect()
+    assert rows[0].content == {"rt": "1.50", "n": "1e3", "s": "x 7.0", "k2": "-0"} and rows[0].level == 'a"1" -2'
+    assert [r.reject_reason is None for r in rows] == [True, False, False, False, False]

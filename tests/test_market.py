@@ -57,6 +57,15 @@ def test_vwap_half_up(spark):
     assert [r.r for r in out] == [Decimal("1.01"), None, Decimal("-1.01")]
 
 
+def test_ratio_half_up_is_exact_for_large_volumes(spark):
+    from pyspark.sql import functions as F
+    from streamlens.functions.numeric import ratio_half_up
+    pairs = [(21015007, 3000001), (7 * 10**14 + 1, 99_999_989), (35 * 10**7 + 5, 10**8)]
+    pairs += [(v * k // 200 + e, v) for v in (30_000_001, 77_777_777) for k in (1401, 999) for e in (-1, 0, 1)]
+    out = spark.createDataFrame(pairs, "t long, v long").select(ratio_half_up(F.col("t"), F.col("v"), 2, 20).alias("r"))
+    assert [int(r.r * 100) for r in out.collect()] == [(200 * t + v) // (2 * v) for t, v in pairs]
+
+
 def test_vwap_deviation_example(spark):
     bars = spark.createDataFrame(
         [(1, dt.date(2026, 3, 2), "0920", 50, Decimal("9"), Decimal("9")),

@@ -1,15 +1,19 @@
 import datetime as dt
 import os
+import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from streamlens.plans import cells, clicks, logs, pages, words
-from streamlens.streaming.jobs import (counter_totals_stream, first_seen_stream,
-                                       hot_items_stream, run_resumable, window_join_stream,
+from streamlens.streaming.jobs import (counter_totals_stream, first_seen_so_far,
+                                       hot_items_so_far, hot_items_stream, run_resumable,
+                                       stage_first_seen, window_join_stream,
                                        windowed_counts_stream)
 from streamlens.streaming.logs import latest_metrics, run_log_metrics_stream
-from streamlens.streaming.pages import load_page_views_stream
+from streamlens.streaming.pages import decodable, load_cells_stream, load_page_views_stream
+from tests.conftest import data_dir
 from tests.oracle import rows_of, spark_pdf
 
 
@@ -32,37 +36,46 @@ def split_into_files(df, column, folder, parts=3):
         df.where(cond).coalesce(1).write.parquet(f"{folder}/part{i}")
 
 
-def test_hot_items_stream_resumes_and_equals_batch(spark, sf, scratch):
-    src = spark.read.parquet(os.path.join(sf, "user_behavior.parquet"))
-    split_into_files(src, "epoch_s", scratch + "/in")
-    stream_src = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1)
-    out, ck = scratch + "/out", scratch + "/ck"
-    first = {"processingTime": "0 seconds"}
-    q = hot_items_stream(spark, stream_src.parquet(scratch + "/in/part*"), out, ck, trigger=first)
-    q.processAllAvailable()
-    q.stop()
-    # A far-future view closes every window of the real data.
-    spark.createDataFrame([(0, -1, 0, "pv", 4_000_000_000)], src.schema) \
-        .write.parquet(scratch + "/in/part9")
-    q = hot_items_stream(spark, stream_src.parquet(scratch + "/in/part*"), out, ck)
-    q.awaitTermination()
-    got = spark.read.parquet(out).drop("batch").where(F.col("item_id") != -1)
-    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(clicks.hot_items(spark, sf)))
-
-
-def test_first_seen_stream_emits_each_pair_once(spark, sf, scratch):
-    src = spark.read.parquet(os.path.join(sf, "user_behavior.parquet"))
-    split_into_files(src, "epoch_s", scratch + "/in")
-    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1) \
-        .parquet(scratch + "/in/part*")
-    q = run_resumable(first_seen_stream(stream, delay="30 days"),
-                      lambda df, i: df.write.mode("overwrite").parquet(f"{scratch}/o/b={i}"),
-                      scratch + "/ck")
-    q.awaitTermination()
-    got = spark.read.parquet(scratch + "/o")
-    pairs = src.where(F.col("epoch_s").isNotNull()).select("user_id", "item_id").distinct()
-    assert got.count() == pairs.count()
-    assert got.groupBy("user_id", "item_id").count().where("count > 1").count() == 0
+def split_in_arrival_order(spark, table, folder, parts=4):
+    """Write a one-file table as ``parts`` files, cut in the order of its rows."""
+    rows = pq.read_table(table)
+    size = -(-rows.num_rows // parts)
+    for i in range(parts):
+        os.makedirs(f"{folder}/part{i}")
+        pq.write_table(rows.slice(i * size, size), f"{folder}/part{i}/rows.parquet")
+    schema = spark.read.parquet(table).schema
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_click_streams_resume_and_equal_their_batch_jobs(spark, scratch, scale):
+    tables = data_dir(scale)
+    clicked = split_in_arrival_order(spark, f"{tables}/user_behavior.parquet", scratch + "/in")
+    for trigger in ({"processingTime": "0 seconds"}, None):
+        for q in (hot_items_stream(clicked, scratch + "/hot", scratch + "/c1", trigger),
+                  stage_first_seen(clicked, scratch + "/first", scratch + "/c2", trigger)):
+            if trigger:
+                while not q.lastProgress:
+                    time.sleep(0.1)
+                q.stop()
+            else:
+                q.awaitTermination()
+    for got, wanted in ((hot_items_so_far(spark, scratch + "/hot"), clicks.hot_items(spark, tables)),
+                        (first_seen_so_far(spark, scratch + "/first"), clicks.first_seen_items(spark, tables))):
+        assert rows_of(spark_pdf(got.select(*wanted.columns))) == rows_of(spark_pdf(wanted))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_view_streams_equal_their_batch_jobs(spark, scratch, scale):
+    tables = data_dir(scale)
+    viewed = split_in_arrival_order(spark, f"{tables}/page_views.parquet", scratch + "/in")
+    load_page_views_stream(spark, viewed, scratch + "/table", scratch + "/c1").awaitTermination()
+    load_cells_stream(spark, viewed, scratch + "/cells", scratch + "/c2").awaitTermination()
+    source = decodable(spark.read.parquet(f"{tables}/page_views.parquet"))
+    events = spark.read.parquet(scratch + "/table")
+    assert events.count() == events.select("event_id").distinct().count() == source.select("event_id").distinct().count()
+    wanted = pages.page_view_cells(source)
+    assert rows_of(spark_pdf(spark.read.parquet(scratch + "/cells").select(*wanted.columns))) == rows_of(spark_pdf(wanted))
 
 
 def _ticks(spark, folder, side, secs, closing=False):
@@ -165,8 +178,7 @@ def test_warehouse_stream_inserts_each_event_once(spark, sf, scratch):
     spark.read.parquet(scratch + "/in/part0").write.parquet(scratch + "/in/part3")
     stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1) \
         .parquet(scratch + "/in/part*")
-    q = load_page_views_stream(spark, stream, scratch + "/table", scratch + "/ck",
-                               delay="30 days")
+    q = load_page_views_stream(spark, stream, scratch + "/table", scratch + "/ck")
     q.awaitTermination()
     got = spark.read.parquet(scratch + "/table").select(*pages.page_views_to_warehouse(
         spark, sf).columns)
