@@ -29,7 +29,7 @@ def held_out() -> Column:
 def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Model:
     """A model trained on the labelled ones of ``docs`` that are not held out."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    return train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return train(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

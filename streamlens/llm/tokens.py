@@ -14,7 +14,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: tokens over its end, so a text's ids are those of its words, one after another.
 WORD = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Words remembered at most; those not met again for half as many new ones are forgotten.
-MEMORY = 500_000
+MEMORY = 300_000
 
 
 class Encoder:

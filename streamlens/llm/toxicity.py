@@ -79,7 +79,7 @@ class Scorer(dict):
         self.model = model
 
     def __missing__(self, word: str) -> tuple[str, float]:
-        if len(self) > 300_000:
+        if len(self) > 100_000:
             self.clear()
         known = self.model.insults
         weight = max([known.get(word, 0.0), *(known.get(word[:k] + "*", 0.0) for k in STEM if k <= len(word))])
@@ -178,17 +178,21 @@ def fit_weights(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray, stre
     return w
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Model:
-    """Fit a model to ``labelled`` (``doc_id``, ``text``, ``toxic``).
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Model:
+    """Fit a model to the texts of ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``).
 
-    Fitting reads at most ``rows`` rows, those with the smallest hash of the id.
-    Rows with a null label are left out.  Insults are learned on one half of them
-    and the clause weights on the other, then the insults again on all.  Without
-    labelled rows the model knows no insults and the grammar keeps its prior.
+    Fitting reads at most ``rows`` labels, those with the smallest hash of the id;
+    only these meet the texts.  Null labels are left out.  Insults are learned on
+    one half of the texts and the clause weights on the other, then the insults
+    again on all.  Without labels the model knows no insults and the grammar keeps
+    its prior.
     """
-    texts_to_python(labelled.sparkSession)
-    sample = (labelled.where("toxic is not null").select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(rows).toPandas())
+    texts_to_python(docs.sparkSession)
+    chosen = (labels.where("toxic is not null and doc_id is not null")
+              .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toPandas()
+    sample = sample.sort_values(["doc_id", "toxic"], ignore_index=True)
     return fit(list(sample.text), list(sample.toxic))
 
 
