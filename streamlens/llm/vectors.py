@@ -14,6 +14,8 @@ from streamlens.llm.tables import Workspace
 
 BLOCK_ROWS = 2048
 BLOCK = "dims int, ids binary, data binary, extra binary"
+#: Data blocks that one task joins with a share of the query blocks.
+TASK_BLOCKS = 8
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -73,17 +75,23 @@ class Best:
 def search(queries: DataFrame, data: DataFrame, k: int, tile: Callable[[tuple, Best], None]) -> DataFrame:
     """Join all query blocks with all data blocks, let ``tile`` add to the best, and merge the tasks' heaps.
 
+    Data blocks are dealt evenly, few to a task, because the work is in the
+    products and not in the bytes.  Blocks are matched by vector length inside the
+    tasks: as a join key it would send all vectors of one length to one task.
     Returns ``query_id``, ``rank``, ``vec_id`` and ``value``.
     """
     def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best = Best(k)
         for batch in batches:
             for row in batch.itertuples(index=False):
-                tile(row, best)
+                if row.dims == row.q_dims:
+                    tile(row, best)
         yield best.rows()
 
     other = queries.select(*[F.col(c).alias(f"q_{c}") for c in queries.columns])
-    found = data.crossJoin(other).where("dims = q_dims").mapInPandas(searched, "query_id long, vec_id long, value double")
+    count, cores = data.count(), data.sparkSession.sparkContext.defaultParallelism
+    dealt = data.repartition(max(1, min(count, 2 * cores), count // TASK_BLOCKS))
+    found = dealt.crossJoin(other).mapInPandas(searched, "query_id long, vec_id long, value double")
     order = Window.partitionBy("query_id").orderBy("value", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "value")
