@@ -10,6 +10,7 @@ from streamlens.operators.emission import count_window
 from streamlens.operators.triggers import delta_trigger_rows
 from streamlens.session import read_table, work_dir
 from streamlens.sinks.text import read_text_export, write_text
+from streamlens.sources.cars import ingest_car_lines
 
 ORDER = ["epoch_ms", "distance"]
 
@@ -148,3 +149,13 @@ def car_readings_text_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     path = work_dir(spark, "car_readings_text")
     write_text(load_readings(spark, sf_dir).select("car_id", "speed", "distance", "epoch_ms"), path)
     return read_text_export(spark, path)
+
+
+def car_feed_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed readings of the raw car feed."""
+    return ingest_car_lines(read_table(spark, sf_dir, "car_lines"))[0]
+
+
+def car_feed_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of the car feed that cannot be read, with the reason."""
+    return ingest_car_lines(read_table(spark, sf_dir, "car_lines"))[1]

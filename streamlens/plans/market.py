@@ -16,7 +16,7 @@ from streamlens.functions.time import utc_date, utc_hhmm
 from streamlens.operators.emission import chunk_by_count, cumulate, emit_every_n
 from streamlens.operators.joins import window_cogroup, window_join, with_window_start
 from streamlens.operators.ranking import max_row_by
-from streamlens.operators.sequences import global_ordinal
+from streamlens.operators.sequences import global_ordinal, keyed_prefix
 from streamlens.operators.windows import tumble
 from streamlens.session import read_table, work_dir
 from streamlens.sources.market import TRADE_COLUMNS, ingest_quotes, ingest_trades, parse_trades
@@ -315,3 +315,31 @@ def trade_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quote_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quote lines that cannot be parsed: line number, raw text and reason."""
     return ingest_quotes(read_table(spark, sf_dir, "quote_lines"))[1]
+
+
+def slippage_of(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    """What trades cost or gained against the latest quote before each, per code and UTC day.
+
+    Trades and quotes form one sequence per code and day, in which the running
+    maximum of (time, line) is the quote in force; blocks of a quarter of an
+    hour spread a busy code.
+    """
+    bought = F.col("bs_flag") == 66
+    dealt = trades.where(F.col("bs_flag").isin(66, 83) & ~F.col("function_code").eqNullSafe("C"))
+    both = quotes.select("code", F.col("quote_ts").alias("at"), F.struct("quote_ts", "line_no", "price").alias("quote"),
+                         F.lit(0).alias("sign")).unionByName(
+        dealt.select("code", F.col("trade_ts").alias("at"), "price", "volume",
+                     F.when(bought, 1).otherwise(-1).alias("sign")), allowMissingColumns=True)
+    priced = keyed_prefix(both.withColumn("day", utc_date(F.col("at"))), ["code", "day"], ["at", F.abs("sign")],
+                          F.floor(F.unix_seconds("at") / 900), F.col("quote"), "max", True, "latest").where("sign <> 0")
+    quoted = F.col("latest").isNotNull()
+    gap = F.col("sign") * F.col("volume") * (F.col("price") - F.col("latest.price"))
+    return priced.groupBy("code", "day").agg(
+        F.count(F.lit(1)).alias("trade_count"), F.count_if(~quoted).alias("unquoted_count"),
+        F.coalesce(F.sum(F.when(quoted, F.col("volume"))), F.lit(0)).alias("volume"),
+        F.coalesce(F.sum(gap), F.lit(0)).alias("slippage"))
+
+
+def trade_slippage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Execution report: trades against the latest quote before each of them."""
+    return slippage_of(load_trades(spark, sf_dir), load_quotes(spark, sf_dir))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from streamlens.operators.cells import to_cells
@@ -151,3 +151,23 @@ def page_views_fan_out(spark: SparkSession, sf_dir: str) -> DataFrame:
                                                            "nginx_time_ms")
     return fan_out(views, ["archive", "cells"]).select("branch", "event_id", "app_key",
                                                        "nginx_time_ms")
+
+
+def app_retention_of(views: DataFrame) -> DataFrame:
+    """Users of each app by first local day of use, and how many are active so many days later."""
+    day = F.date_from_unix_date(F.floor((F.col("nginx_time_ms") + LOCAL_OFFSET_MS) / DAY_MS).cast("int"))
+    active = (views.where("uid is not null and nginx_time_ms is not null")
+                   .select("app_key", "uid", day.alias("day")).distinct())
+    first = active.groupBy("app_key", "uid").agg(F.min("day").alias("cohort_date"))
+    cohort = ["app_key", "cohort_date"]
+    counts = (active.join(first, ["app_key", "uid"])
+                    .groupBy(*cohort, F.date_diff("day", "cohort_date").alias("day_no"))
+                    .agg(F.count(F.lit(1)).alias("active_users")))
+    # Everyone is active on the first day, so its count is the cohort's size, and the largest.
+    return counts.select(*cohort, "day_no", F.max("active_users").over(Window.partitionBy(*cohort))
+                         .alias("cohort_users"), "active_users")
+
+
+def app_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Retention report of the page views: who comes back, by app and first day of use."""
+    return app_retention_of(read_table(spark, sf_dir, "page_views").select("app_key", "uid", "nginx_time_ms"))
