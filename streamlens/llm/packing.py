@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.tables import texts_to_python
 from streamlens.llm.text import record_slices
-from streamlens.llm.tokens import encoder
+from streamlens.llm.tokens import encoder, separate
 
 SCHEMA = ("doc_id long, start long, length long, loss_tokens long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")
 POOL = 1024
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -128,9 +128,8 @@ def pack_examples(examples: DataFrame, tokenizer: str, end_id: int, limits: Limi
 
         for batch in batches:
             for part in record_slices(batch, ["text", "prompt"], SLICE_BYTES):
-                ids, texts, prompts = (part[c].to_pylist() for c in ("doc_id", "text", "prompt"))
-                before, own = encoder(tokenizer).encode(prompts), encoder(tokenizer).encode(texts)
-                for doc_id, p, t in zip(ids, before, own):
+                before, own = (separate(*encoder(tokenizer).encode(part[c])) for c in ("prompt", "text"))
+                for doc_id, p, t in zip(part["doc_id"].to_pylist(), before, own):
                     packer.add(doc_id, p + t + end, len(p) // 4)
                 yield placed()
         packer.finish()

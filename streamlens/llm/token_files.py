@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ SCHEMA = "doc_id long, n_tokens long, part int, part_start long, ids array<int>"
 #: Delta-encoded values in both list and scalar columns, row groups of 64 MB, pages of 64 kB.
 LAYOUT = {"parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false",
           "parquet.block.size": str(64 << 20), "parquet.page.size": str(64 << 10), "compression": "zstd"}
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 4 << 20
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -32,24 +33,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     ``end_id``.  Null document ids come first; equal ids are ordered by text.
     """
     texts_to_python(docs.sparkSession)
-    end = end_id.to_bytes(4, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             for cut in record_slices(batch, ["text"], SLICE_BYTES):
-                own = [x + end for x in encoder(tokenizer).encode(cut["text"].to_pylist())]
-                stops = [0]
-                for x in own:
-                    stops.append(stops[-1] + len(x) // 4)
-                ids = pa.Array.from_buffers(pa.int32(), stops[-1], [None, pa.py_buffer(b"".join(own))])
+                ids, stops = encoder(tokenizer).encode(cut["text"])
+                ids, stops = np.insert(ids, stops[1:], end_id), stops + np.arange(len(stops))
                 yield pa.record_batch({
                     "doc_id": cut["doc_id"],
-                    "n_tokens": pa.array([b - a for a, b in zip(stops, stops[1:])], pa.int64()),
-                    "part": pa.array([part] * len(own), pa.int32()),
-                    "part_start": pa.array([start + a for a in stops[:-1]], pa.int64()),
-                    "ids": pa.ListArray.from_arrays(pa.array(stops, pa.int32()), ids)})
-                start += stops[-1]
+                    "n_tokens": pa.array(np.diff(stops)),
+                    "part": pa.array([part] * cut.num_rows, pa.int32()),
+                    "part_start": pa.array(start + stops[:-1]),
+                    "ids": pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(ids.view(np.int32)))})
+                start += int(stops[-1])
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
