@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamlens.operators.lateness import lateness_labels
-from streamlens.operators.rules import match_rules, minute_metrics, period_rollup
+from streamlens.operators.rules import attach_rules, match_rules, minute_metrics, period_rollup
 from streamlens.plans import logs
 from streamlens.plans.sql import statement
 from tests.oracle import assert_same
@@ -146,3 +146,21 @@ def test_json_values_are_decoded_strictly(spark):
     rows = decode_logs(spark.createDataFrame([(v,) for v in values], "value string")).collect()
     assert rows[0].content == {"rt": "1.50", "n": "1e3", "s": "x 7.0", "k2": "-0"} and rows[0].level == 'a"1" -2'
     assert [r.reject_reason is None for r in rows] == [True, False, False, False, False]
+
+
+def test_events_meet_the_version_in_force_by_an_equi_join(spark):
+    """Versions with gaps, over many hours, replaced at once, and still in force."""
+    hour = 3600
+    spans = [(1, 0, 5 * hour), (2, 5 * hour, 5 * hour), (3, 5 * hour, 5 * hour + 60), (4, 7 * hour, None)]
+    rules = spark.createDataFrame([(v, a, b, r) for v, a, b in spans for r in (1, 2)],
+                                  "version int, a long, b long, rule_id int").select(
+        "version", F.timestamp_seconds("a").alias("valid_from"), F.timestamp_seconds("b").alias("valid_to"), "rule_id")
+    times = [None, -1, 0, hour, 5 * hour - 1, 5 * hour, 5 * hour + 59, 5 * hour + 60, 7 * hour - 1, 7 * hour, 999 * hour]
+    events = spark.createDataFrame([(t,) for t in times], "t long").withColumn("msg_ts", F.timestamp_seconds("t"))
+    paired = attach_rules(events, rules)
+    expected = {(t, v, r) for t in times if t is not None for v, a, b in spans
+                if a <= t and (b is None or t < b) for r in (1, 2)}
+    rows = [tuple(r) for r in paired.select("t", "version", "rule_id").collect()]
+    assert len(rows) == len(expected) and set(rows) == expected
+    assert "NestedLoop" not in paired._jdf.queryExecution().toString()
+    assert attach_rules(events, rules.limit(0)).count() == 0
