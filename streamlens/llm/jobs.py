@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from streamlens.llm.archive import describe_archive, write_archive
 from streamlens.llm.exact_search import best_products
+from streamlens.llm.infilling import infill, restored
 from streamlens.llm.mixing import mix_sources
 from streamlens.llm.near_duplicates import group_near_duplicates
 from streamlens.llm.nearest import nearest_vectors
 from streamlens.llm.packing import pack_examples
+from streamlens.llm.repeated_lines import remove_shared_lines
 from streamlens.llm.repeated_passages import remove_repeated_passages
 from streamlens.llm.token_files import read_token_files, write_token_files
 from streamlens.llm.tokens import vocabulary
@@ -107,3 +109,16 @@ def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def placements(pieces: DataFrame) -> DataFrame:
     """Packed pieces with a checksum in place of their ids."""
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def documents_without_shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document, how many of them other documents share, and a digest of what is left."""
+    kept = remove_shared_lines(read_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document in fill-in-the-middle form, with digests of the output and of the text restored from it."""
+    return infill(read_table(spark, sf_dir, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

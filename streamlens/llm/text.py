@@ -14,6 +14,8 @@ WORD = re.compile(r"\w+")
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 2**64)
 NEWLINE = 10
+#: Blank, tab, line feed, vertical tab, form feed and carriage return.
+WHITE = " \t\n\x0b\x0c\r"
 
 
 def words_of(text: str | None) -> str:
