@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.memory import tidy
 from streamlens.llm.tables import texts_to_python
 from streamlens.llm.text import mix, record_slices
 
@@ -140,7 +141,7 @@ def infill(docs: DataFrame, seed: int = 1, shares: Shares = Shares()) -> DataFra
                         for i, t in zip(part["doc_id"].to_pylist(), part["text"].to_pylist())]
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(transformed, SCHEMA)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(tidy(transformed), SCHEMA)
 
 
 def restored(output: Column, form: Column) -> Column:

@@ -103,7 +103,7 @@ def best_embedding_products(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of at most 1,024 tokens."""
-    return placements(pack_examples(read_table(spark, sf_dir, "documents"), vocabulary(), SEQUENCE_END_ID))
+    return placements(pack_examples(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary(), SEQUENCE_END_ID))
 
 
 def placements(pieces: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections import deque
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamlens.llm.tables import Workspace
+from streamlens.llm.tables import Workspace, small_table
 
 #: Parts of the seeded order, whose sums are added up before those of their documents.
 PARTS = 4096
@@ -87,9 +88,8 @@ def select_documents(docs: DataFrame, flow: dict[tuple, int], sizes: dict[tuple,
     given = dict.fromkeys(sizes, 0)
     for (sources, _), words in flow.items():
         given[sources] += words
-    plan = docs.sparkSession.createDataFrame(
-        [(list(k), given[k] // max(n, 1), given[k] % max(n, 1)) for k, n in sizes.items()],
-        "sources array<string>, passes long, rest long")
+    plan = small_table(docs.sparkSession, [(list(k), given[k] // max(n, 1), given[k] % max(n, 1)) for k, n in sizes.items()],
+                       {"sources": pa.list_(pa.string()), "passes": pa.int64(), "rest": pa.int64()})
     order = F.xxhash64("key", F.lit(seed))
     docs = docs.withColumn("order", order).withColumn("part", F.pmod(F.shiftrightunsigned("order", 20), F.lit(PARTS)))
     earlier = Window.partitionBy("sources").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -128,9 +128,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     names = sorted(own, key=lambda s: (s is None, s or ""))
     target = quotas(own, {s: weights[i % len(weights)] for i, s in enumerate(names)}, share * sum(sizes.values()), repeats)
     flow = cheapest_flow(sizes, {s: round(x) for s, x in target.items()}, repeats)
-    facts = docs.sparkSession.createDataFrame(
-        [(list(k), sum(own[s] for s in k), float(sum(target[s] for s in k))) for k in sizes],
-        "sources array<string>, source_size long, target double")
+    facts = small_table(docs.sparkSession, [(list(k), sum(own[s] for s in k), float(sum(target[s] for s in k))) for k in sizes],
+                        {"sources": pa.list_(pa.string()), "source_size": pa.int64(), "target": pa.float64()})
     return select_documents(docs, flow, sizes, seed).join(F.broadcast(facts), "sources").select(
         "doc_id", "key", "size", "source_size", "target", "taken")
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from streamlens.llm.components import components
+from streamlens.llm.memory import tidy
 from streamlens.llm.tables import Workspace, texts_to_python
 from streamlens.llm.text import mix, shingles, slices
 
@@ -171,7 +172,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         for x in batches:
             yield pd.DataFrame({"doc_id": x.doc_id, "node": x.node, "bands": bands_of(list(x.text))})
 
-    rows = work.keep(docs.mapInPandas(sketched, "doc_id long, node binary, bands array<long>"), "sketches")
+    rows = work.keep(docs.mapInPandas(tidy(sketched), "doc_id long, node binary, bands array<long>"), "sketches")
     texts = (docs.where("node is not null").withColumn("code", F.xxhash64("node")).join(families(rows, work), "code")
              .groupBy("node").agg(F.first("family").alias("family"), F.first("text").alias("text")))
     links = tiles(work.keep(texts, "texts")).groupBy("tile").applyInPandas(link_families, "a binary, b binary")

@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.memory import tidy
 from streamlens.llm.tables import texts_to_python
 from streamlens.llm.text import record_slices
 from streamlens.llm.tokens import encoder, separate
@@ -37,6 +38,12 @@ class Limits:
     loss_tokens: int = 1024
 
 
+def bearing(piece: tuple, n: int) -> int:
+    """How many of the first ``n`` tokens of a piece bear loss."""
+    _, at, _, _, prompt = piece
+    return max(0, at + n - max(at, prompt))
+
+
 class Packer:
     """Places pieces of examples in sequences numbered from ``sequence`` on."""
 
@@ -67,13 +74,17 @@ class Packer:
         self.tokens += total - at
 
     def place(self, piece: tuple, n: int, offset: int) -> None:
-        doc_id, at, ids, total, prompt = piece
-        self.rows.append((doc_id, at, n, max(0, at + n - max(at, prompt)), ids[4 * at:4 * (at + n)], total,
+        doc_id, at, ids, total, _ = piece
+        self.rows.append((doc_id, at, n, bearing(piece, n), ids[4 * at:4 * (at + n)], total,
                           self.sequence, offset))
 
     def fill(self, size: int) -> None:
-        """One sequence of at most ``size`` tokens from the pool."""
-        room = self.most.copy()
+        """One sequence of at most ``size`` tokens from the pool.
+
+        One that a limit other than that on tokens ends early stops at a power of
+        two, which needs no padding; what it leaves waits on.
+        """
+        room, taken = self.most.copy(), []
         room[0] = size
         while self.pieces and room[0] and room[1]:
             need = self.need[:len(self.pieces)]
@@ -88,12 +99,19 @@ class Packer:
                 if n <= 0:
                     break
             piece = self.pieces[i]
-            self.place(piece, n, size - int(room[0]))
-            room -= n, 1, self.rows[-1][3]
+            taken.append((piece, n))
+            room -= n, 1, bearing(piece, n)
             self.tokens -= int(need[i, 0])
             last = self.pieces.pop()
             if i < len(self.pieces):
                 self.pieces[i], self.need[i] = last, self.need[len(self.pieces)]
+        used, offset = size - int(room[0]), 0
+        end = used if used == size else 1 << (used.bit_length() - 1)
+        for piece, n in taken:
+            n = min(n, end - offset)
+            if n:
+                self.place(piece, n, offset)
+                offset += n
             if piece[1] + n < piece[3]:
                 self.wait((piece[0], piece[1] + n, *piece[2:]))
         self.sequence += 1
@@ -137,4 +155,4 @@ def pack_examples(examples: DataFrame, tokenizer: str, end_id: int, limits: Limi
 
     prompt = F.col("prompt") if "prompt" in examples.columns else F.lit(None).cast("string")
     return examples.select(F.col("doc_id").cast("long").alias("doc_id"), "text", prompt.alias("prompt")).mapInArrow(
-        packed, SCHEMA)
+        tidy(packed), SCHEMA)

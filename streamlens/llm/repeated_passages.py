@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.memory import tidy
 from streamlens.llm.tables import Workspace, texts_to_python
 from streamlens.llm.text import SpanHasher, slices, words_of
 
@@ -81,7 +82,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     found = Workspace(docs.sparkSession, "repeated-passages").keep(
         docs.where("doc_id is not null and text is not null").mapInPandas(
-            _listed, "run long, doc_id long, first int, last int, again boolean"), "runs")
+            tidy(_listed), "run long, doc_id long, first int, last int, again boolean"), "runs")
     repeated = (found.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"),
                                          F.max("again").alias("twice"))
                 .where("owner < latest or twice").select("run", "owner"))

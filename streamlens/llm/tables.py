@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from streamlens.session import work_dir
@@ -12,6 +13,16 @@ def texts_to_python(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
+def small_table(spark: SparkSession, rows: list[tuple], columns: dict[str, pa.DataType]) -> DataFrame:
+    """A few rows of Spark's driver as a table that no Python worker has to read."""
+    return spark.createDataFrame(pa.table([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(columns.values())],
+                                          list(columns)))
+
+
+#: Bytes of a row group; a writing task holds one in memory.
+ROW_GROUP = 32 << 20
+
+
 class Workspace:
     """A fresh shared folder for one run; each table is written once and read back.
 
@@ -25,5 +36,5 @@ class Workspace:
     def keep(self, df: DataFrame, name: str = "table") -> DataFrame:
         self.count += 1
         path = f"{self.path}/{self.count:03d}-{name}"
-        df.write.parquet(path)
+        df.write.option("parquet.block.size", ROW_GROUP).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)

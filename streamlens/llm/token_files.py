@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from streamlens.llm.memory import tidy
 from streamlens.llm.tables import texts_to_python
 from streamlens.llm.text import record_slices
 from streamlens.llm.tokens import encoder
@@ -50,7 +51,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
     (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-     .mapInArrow(encoded, SCHEMA).write.options(**LAYOUT).parquet(path))
+     .mapInArrow(tidy(encoded), SCHEMA).write.options(**LAYOUT).parquet(path))
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

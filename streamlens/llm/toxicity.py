@@ -25,6 +25,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from streamlens.llm.memory import give_back
 from streamlens.llm.near_duplicates import bands_of
 from streamlens.llm.tables import texts_to_python
 
@@ -53,6 +54,8 @@ GRAMMAR = (
     ("insult", re.compile(r"i+"), 3.0),
 )
 PRIOR_BIAS = -3.0
+#: Prior weight against long texts, in which a clause that looks like an insult is more often there by chance.
+PRIOR_LENGTH = 0.5
 
 TOKEN = re.compile(r"\w+|[.!?;:\n]")
 CLASSES = {**dict.fromkeys(TARGETS, "t"), **dict.fromkeys(THREATS, "h"), **dict.fromkeys(NEGATIONS, "n"),
@@ -66,7 +69,7 @@ class Model:
 
     insults: dict[str, float]
     bias: float = PRIOR_BIAS
-    weights: tuple[float, ...] = tuple(w for _, _, w in GRAMMAR)
+    weights: tuple[float, ...] = (*(w for _, _, w in GRAMMAR), PRIOR_LENGTH)
 
     def scorer(self) -> Scorer:
         return Scorer(self)
@@ -87,8 +90,8 @@ class Scorer(dict):
         return out
 
     def clauses(self, text: str | None) -> np.ndarray:
-        """For each kind of clause, the sum of its matches' weights."""
-        found = np.zeros(len(GRAMMAR))
+        """For each kind of clause, the sum of its first 20 matches' weights; last, less for each doubling of a text with any."""
+        found = np.zeros(len(GRAMMAR) + 1)
         read = [self[w] for w in TOKEN.findall((text or "").lower())]
         symbols = "".join([s for s, _ in read])
         if "i" not in symbols and "h" not in symbols:
@@ -101,10 +104,13 @@ class Scorer(dict):
                 parts += [symbols[at:m.start()], m.group().translate(TAKEN)]
                 at = m.end()
             symbols = "".join(parts) + symbols[at:]
+        found = np.minimum(found, 20)
+        found[-1] = -math.log2(1 + len(symbols) / 100) if found.any() else 0
         return found
 
     def score(self, text: str | None) -> float:
-        z = self.model.bias + float(np.dot(self.model.weights, np.minimum(self.clauses(text), 20)))
+        """From 0 to 1; all of a text is read, but only its first 20 clauses of a kind add to the sum."""
+        z = self.model.bias + float(np.dot(self.model.weights, self.clauses(text)))
         return 1 / (1 + math.exp(-z))
 
 
@@ -166,7 +172,7 @@ def without_copies(texts: list[str], toxic: list[int]) -> tuple[list[str], list[
     return [texts[i] for i in kept], [toxic[i] for i in kept]
 
 
-def fit_weights(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray, strength: float = 0.2) -> np.ndarray:
+def fit_weights(features: np.ndarray, toxic: np.ndarray, prior: np.ndarray, strength: float = 5.0) -> np.ndarray:
     """Logistic regression drawn towards ``prior``, by Newton's method; weights of clauses stay at 0 or above."""
     w = prior.copy()
     for _ in range(30):
@@ -182,9 +188,9 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
     """Fit a model to the texts of ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``, ``toxic``).
 
     Fitting reads at most ``rows`` labels, those with the smallest hash of the id;
-    only these meet the texts.  Null labels are left out.  Insults are learned on
-    one half of the texts and the clause weights on the other, then the insults
-    again on all.  Without labels the model knows no insults and the grammar keeps
+    only these meet the texts.  Null labels are left out.  The clause weights
+    are fitted to each half of the texts with the insults learned on the other,
+    then the insults are learned again on all.  Without labels the model knows no insults and the grammar keeps
     its prior.
     """
     texts_to_python(docs.sparkSession)
@@ -199,10 +205,13 @@ def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Mode
 def fit(texts: list[str], toxic: list[int]) -> Model:
     """The model of these texts and labels."""
     texts, toxic = without_copies(texts, toxic)
-    half = Model(learn_insults(texts[::2], toxic[::2])).scorer()
-    prior = np.array([PRIOR_BIAS, *(w for _, _, w in GRAMMAR)])
-    features = np.array([[1.0, *np.minimum(half.clauses(t), 20)] for t in texts[1::2]]).reshape(-1, len(prior))
-    fitted = fit_weights(features, np.array(toxic[1::2], float), prior)
+    prior = np.array([PRIOR_BIAS, *(w for _, _, w in GRAMMAR), PRIOR_LENGTH])
+    features, labels = [], []
+    for one, other in ((0, 1), (1, 0)):
+        half = Model(learn_insults(texts[one::2], toxic[one::2])).scorer()
+        features += [[1.0, *half.clauses(t)] for t in texts[other::2]]
+        labels += toxic[other::2]
+    fitted = fit_weights(np.array(features).reshape(-1, len(prior)), np.array(labels, float), prior)
     return Model(learn_insults(texts, toxic), float(fitted[0]), tuple(map(float, fitted[1:])))
 
 
@@ -214,6 +223,7 @@ def toxicity(text: Column, model: Model) -> Column:
         scorer = model.scorer()
         for part in parts:
             yield pd.Series([scorer.score(t) for t in part], dtype=float)
+        give_back()
 
     return score(text)
 
