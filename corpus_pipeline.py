@@ -42,7 +42,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return placements(pack_examples(docs, vocabulary(), SEQUENCE_END_ID))
+    return placements(pack_examples(docs.select("doc_id", "text"), vocabulary(), SEQUENCE_END_ID))
 
 
 STAGES = [
