@@ -10,6 +10,7 @@ from streamlens.operators.routing import fan_out
 from streamlens.operators.windows import sliding_count, tumble
 from streamlens.session import read_table
 from streamlens.sinks.batches import number_batches
+from streamlens.sources.page_views import decode_messages, rejected_messages, valid_views
 
 LOCAL_OFFSET_MS = 8 * 3600 * 1000
 DAY_MS = 86_400_000
@@ -19,6 +20,16 @@ def with_server_time(views: DataFrame) -> DataFrame:
     return views.withColumn("ts", F.timestamp_millis("nginx_time_ms"))
 
 
+def page_view_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Typed rows of the page-view topic's binary messages; those that cannot be decoded are left out."""
+    return valid_views(decode_messages(read_table(spark, sf_dir, "page_view_messages")))
+
+
+def page_view_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The page-view messages that cannot be decoded, raw, with the reason."""
+    return rejected_messages(decode_messages(read_table(spark, sf_dir, "page_view_messages")))
+
+
 def app_views_sliding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Views per app over 1-minute windows sliding by 5 seconds (from panes)."""
     views = with_server_time(read_table(spark, sf_dir, "page_views").select("app_key",

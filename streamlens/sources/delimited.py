@@ -1,4 +1,4 @@
-"""Delimited text lines to typed columns, and page-view protobuf messages."""
+"""Delimited text lines to typed columns."""
 
 from __future__ import annotations
 
@@ -22,52 +22,3 @@ def ingest_delimited(lines: DataFrame, pattern: str, schema: T.StructType,
     cols = [F.try_element_at(parts, F.lit(i + 1)).try_cast(f.dataType).alias(f.name)
             for i, f in enumerate(schema.fields)]
     return lines.select(*cols)
-
-
-def decode_protobuf(messages: DataFrame, descriptor_file: str, message_name: str,
-                    schema: T.StructType, value: str = "value") -> DataFrame:
-    """Decode binary protobuf messages into ``schema`` columns; undecodable
-    messages are dropped.
-
-    Uses Spark's ``from_protobuf`` when its package is on the classpath,
-    else decodes Arrow batches on the executors with the ``protobuf``
-    Python runtime and the compiled descriptor set.
-    """
-    try:
-        from pyspark.sql.protobuf.functions import from_protobuf
-        decoded = messages.select(from_protobuf(value, message_name,
-                                                descFilePath=descriptor_file,
-                                                options={"mode": "PERMISSIVE"}).alias("m"))
-        return decoded.where(F.col("m").isNotNull()).select("m.*")
-    except Exception:
-        pass
-
-    names = [f.name for f in schema.fields]
-    with open(descriptor_file, "rb") as fh:
-        descriptor = fh.read()  # travels with the job; executors need no copy of the file
-
-    def run(batches):
-        import pandas as pd
-        from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-        fds = descriptor_pb2.FileDescriptorSet.FromString(descriptor)
-        pool = descriptor_pool.DescriptorPool()
-        for fd in fds.file:
-            pool.Add(fd)
-        cls = message_factory.GetMessageClass(pool.FindMessageTypeByName(message_name))
-        for pdf in batches:
-            out = []
-            for raw in pdf[value]:
-                try:
-                    msg = cls.FromString(bytes(raw))
-                except Exception:
-                    continue
-                out.append({n: (getattr(msg, n) if msg.HasField(n) else None)
-                            if _has_presence(msg, n) else getattr(msg, n) for n in names})
-            yield pd.DataFrame(out, columns=names)
-
-    return messages.select(value).mapInPandas(run, schema)
-
-
-def _has_presence(msg, name: str) -> bool:
-    field = msg.DESCRIPTOR.fields_by_name.get(name)
-    return field is not None and field.has_presence

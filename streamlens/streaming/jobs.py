@@ -11,12 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
 from streamlens.operators.ranking import top_n
-from streamlens.plans.clicks import first_seen_items_of, item_window_counts
+from streamlens.plans.clicks import WINDOW_S, first_seen_items_of, item_window_counts
+from streamlens.sinks.hours import add_to_hours, read_hours, touched_hours
 from streamlens.sinks.once import write_once
 
 _US = 1_000_000
@@ -44,25 +46,60 @@ def batch_folder_sink(out_dir: str, fmt: str = "parquet") -> Callable[[DataFrame
     return sink
 
 
-def hot_items_stream(clicks: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Count each batch's views per item and sliding window, one folder per batch.
+def hot_items_stream(spark: SparkSession, clicks: DataFrame, out_dir: str, checkpoint: str, n: int = 3,
+                     delay_s: int = 300, trigger: dict | None = None):
+    """Rank the ``n`` most viewed items of every sliding window as soon as it is complete.
 
-    ``hot_items_so_far`` adds the counts up, so windows still open are included
-    and a click counts however late it arrives.
+    A window is complete once a click ``delay_s`` past its end has come.  Its ranks
+    go to ``out_dir/ranked``, and again if a later click still belongs to it.
+    Counts are kept by hour in ``out_dir/counts``: each batch adds its own and reads
+    the hours of the windows that it completes or changes.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        write_once(item_window_counts(batch), f"{out_dir}/batch={batch_id:012d}")
+        counts = item_window_counts(batch).select("item_id", "window_end", "view_count").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            add_to_hours(counts, "window_end", f"{out_dir}/counts", batch_id)
+            # The newest click lies in the window that ends last, and in its first part.
+            newest = counts.agg(F.max(F.unix_seconds("window_end")) - WINDOW_S).first()[0]
+            before = spark.read.parquet(clock(batch_id - 1)).first()[0] if batch_id else None
+            latest = max((t for t in (newest, before) if t is not None), default=None)
+            write_once(spark.range(1).select(F.lit(latest).cast("long").alias("latest")), clock(batch_id))
+            if latest is None:
+                return
+            until, since = latest - delay_s, (latest if before is None else before) - delay_s
+            hours = [touched_hours(counts, "window_end"), range(since // 3600, until // 3600 + 1)]
+            complete = read_hours(spark, f"{out_dir}/counts", hours, counts).where(F.unix_seconds("window_end") <= until)
+            due = (complete.where(F.unix_seconds("window_end") > since).select("window_end")
+                   .unionByName(counts.select("window_end")).distinct())
+            write_once(top_items(complete.join(due, "window_end", "left_semi"), n), f"{out_dir}/ranked/batch={batch_id:012d}")
+        finally:
+            counts.unpersist()
+
+    def clock(batch_id: int) -> str:
+        return f"{out_dir}/clock/batch={batch_id:012d}"
 
     return run_resumable(clicks, step, checkpoint, trigger)
 
 
-def hot_items_so_far(spark: SparkSession, out_dir: str, n: int = 3) -> DataFrame:
-    """The top ``n`` items of every window, of all clicks that the stream has counted."""
-    counts = spark.read.parquet(out_dir).groupBy("item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
-    ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
+def top_items(counts: DataFrame, n: int) -> DataFrame:
+    """The top ``n`` items per window of counts that are still in parts."""
+    whole = counts.groupBy("item_id", "window_end").agg(F.sum("view_count").alias("view_count"))
+    ranked = top_n(whole, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", F.col("rank").cast("int").alias("rank"), "item_id", "view_count")
 
 
+def ranked_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest ranks of every window that the stream has completed."""
+    rows = spark.read.parquet(f"{out_dir}/ranked")
+    newest = rows.groupBy("window_end").agg(F.max("batch").alias("batch"))
+    return rows.join(newest, ["window_end", "batch"]).drop("batch")
+
+
+def hot_items_so_far(spark: SparkSession, out_dir: str, n: int = 3) -> DataFrame:
+    """The top ``n`` items of every window, those still open included."""
+    return top_items(spark.read.parquet(f"{out_dir}/counts"), n)
+
+
 def stage_first_seen(clicks: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
     """Write each batch's first row per user and item, one folder per batch.
 

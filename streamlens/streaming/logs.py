@@ -3,8 +3,9 @@
 Per micro-batch: decode the messages (quarantining the undecodable), match
 them with the rule documents as they stand now (a new usable version
 replaces the old one for messages arriving after its fetch time; an
-unusable one changes nothing), append the matches to a staging table, then
-recompute and publish the period metrics of every window the batch touched.
+unusable one changes nothing), add their minute totals to those stored by event
+hour, then publish the period metrics of every window the batch touched; for that
+it reads the hours around its own events and no others.
 Every output folder is keyed by batch id and written once, so a restarted
 job repeats messages at most, never alters them.  Consumers keep
 the latest message per (key, window end).
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import micros_to_ts
 from streamlens.operators.rules import match_rules, minute_metrics, period_rollup
+from streamlens.sinks.hours import add_to_hours, read_hours, touched_hours
 from streamlens.sinks.once import write_once
 from streamlens.sinks.topic import to_messages, write_topic
 from streamlens.sources.logs import EVENT_COLUMNS, decode_logs
@@ -35,8 +37,8 @@ def run_log_metrics_stream(spark: SparkSession, messages: DataFrame, rule_docs_p
                            trigger: dict | None = None, target: str | dict | None = None):
     """Start the streaming log job; returns the query.
 
-    ``out_dir`` receives ``quarantine/``, ``matches/`` (staging) and
-    ``metrics/`` (the published rows); messages go to ``target`` (a folder
+    ``out_dir`` receives ``quarantine/``, ``matches/``, ``minutes/`` (totals by
+    hour) and ``metrics/`` (the published rows); messages go to ``target`` (a folder
     or Kafka options), by default ``out_dir/messages``.
     """
     target = target or f"{out_dir}/messages"
@@ -52,22 +54,19 @@ def run_log_metrics_stream(spark: SparkSession, messages: DataFrame, rule_docs_p
             write_once(match_rules(events, rules, mode), _batch(f"{out_dir}/matches", batch_id))
         finally:
             decoded.unpersist()
-        staged = spark.read.parquet(f"{out_dir}/matches")
-        touched = (spark.read.parquet(_batch(f"{out_dir}/matches", batch_id))
-                        .select("minute").distinct())
-        span = touched.agg(F.min("minute").alias("lo"), F.max("minute").alias("hi")).first()
-        if span["lo"] is None:
+        minutes = minute_metrics(spark.read.parquet(_batch(f"{out_dir}/matches", batch_id)))
+        add_to_hours(minutes, "minute", f"{out_dir}/minutes", batch_id)
+        hours = touched_hours(minutes, "minute")
+        if not hours:
             return
-        lo = span["lo"].timestamp() - HORIZON_S
-        hi = span["hi"].timestamp() + HORIZON_S
-        window = staged.where((F.unix_seconds("minute") >= lo) & (F.unix_seconds("minute") <= hi))
-        ends = touched.select(F.explode(F.sequence(
+        # A minute counts towards the boundaries of the hour after it.
+        near = read_hours(spark, f"{out_dir}/minutes", [{h + i for h in hours for i in (-1, 0, 1)}], minutes)
+        ends = minutes.select("minute").distinct().select(F.explode(F.sequence(
             F.unix_micros("minute") + F.lit(60 * 1_000_000),
             F.unix_micros("minute") + F.lit(HORIZON_S * 1_000_000),
             F.lit(60 * 1_000_000).cast("long"))).alias("_e")).distinct() \
             .select(micros_to_ts(F.col("_e")).alias("window_end"))
-        metrics = period_rollup(minute_metrics(window.drop("batch"))).join(
-            ends, "window_end", "left_semi")
+        metrics = period_rollup(minute_metrics(near)).join(ends, "window_end", "left_semi")
         metrics = metrics.withColumn("batch_id", F.lit(batch_id).cast("long"))
         write_once(metrics, _batch(f"{out_dir}/metrics", batch_id))
         published = spark.read.parquet(_batch(f"{out_dir}/metrics", batch_id)).drop("batch_id")

@@ -2,13 +2,32 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamlens.plans.pages import page_view_cells, widen_page_views
+from streamlens.operators.cells import to_cells
+from streamlens.plans.pages import CELL_MAPPING, page_view_cells, widen_page_views
 from streamlens.sinks.once import write_once
+from streamlens.sources.page_views import REQUIRED, decode_messages, rejected_messages, valid_views
+from streamlens.streaming.jobs import run_resumable
+from streamlens.streaming.stateful import use_rocksdb
 
-REQUIRED = ["event_id", "nginx_time_ms", "app_key", "event", "event_time_ms"]
+
+def ingest_page_views_stream(messages: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Decode the page-view topic continuously: typed rows to ``out_dir/views``, the rest to ``out_dir/quarantine``.
+
+    Each batch decodes its messages once and has one folder on either side.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode_messages(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write_once(valid_views(decoded), f"{out_dir}/views/batch={batch_id:012d}")
+            write_once(rejected_messages(decoded), f"{out_dir}/quarantine/batch={batch_id:012d}")
+        finally:
+            decoded.unpersist()
+
+    return run_resumable(messages, step, checkpoint, trigger)
 
 
 def decodable(views: DataFrame) -> DataFrame:
@@ -56,19 +75,28 @@ def load_page_views_stream(spark: SparkSession, views: DataFrame, table_dir: str
     return writer.foreachBatch(step).start()
 
 
-def load_cells_stream(spark: SparkSession, views: DataFrame, cells_dir: str, checkpoint: str,
-                      trigger: dict | None = None):
-    """Continuously write the cells of each new event, one folder per batch."""
+def load_cells_stream(views: DataFrame, cells_dir: str, checkpoint: str, trigger: dict | None = None,
+                      forget_after: str | None = None):
+    """Continuously write the cells of each new event, one folder per batch.
+
+    Which events are known is checkpointed state, so no batch reads what earlier
+    ones wrote.  A batch that was left half written is worked out again from the
+    state before it and replaces what it left.  With ``forget_after`` (such as
+    ``"2 days"``), an event id is forgotten when server time has moved on so far;
+    its cells would then be put again, with equal values.
+    """
+    use_rocksdb(views)
+    views = decodable(views)
+    if forget_after is None:
+        new = views.dropDuplicates(["event_id"])
+    else:
+        timed = views.withColumn("_ts", F.timestamp_millis("nginx_time_ms")).withWatermark("_ts", forget_after)
+        new = timed.dropDuplicatesWithinWatermark(["event_id"])
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        cells = page_view_cells(batch)
-        if holds_files(spark, cells_dir):
-            written = spark.read.parquet(cells_dir).select("row_key").distinct()
-            cells = cells.join(written, "row_key", "left_anti").select(*cells.columns)
-        write_once(cells, f"{cells_dir}/batch={batch_id:012d}")
+        write_once(to_cells(batch, "event_id", CELL_MAPPING), f"{cells_dir}/batch={batch_id:012d}")
 
-    writer = decodable(views).writeStream.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.foreachBatch(step).start()
+    return run_resumable(new, step, checkpoint, trigger)
 
 
 def fan_out_page_views(views: DataFrame, archive_dir: str, cells_dir: str) -> None:

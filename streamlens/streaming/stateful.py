@@ -21,7 +21,9 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _use_rocksdb(df: DataFrame) -> None:
+def use_rocksdb(df: DataFrame) -> None:
+    """Keep state on the executors' disks, and checkpoint only what a batch changes."""
+    df.sparkSession.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     df.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
@@ -54,7 +56,7 @@ class RunningCount(StatefulProcessor):
 def running_count_stream(stream: DataFrame, key: str, order: Sequence[str],
                          out: str = "running_count") -> DataFrame:
     """Streaming form of the keyed running count (append mode)."""
-    _use_rocksdb(stream)
+    use_rocksdb(stream)
     schema = T.StructType(stream.schema.fields + [T.StructField(out, T.LongType())])
     return stream.groupBy(key).transformWithStateInPandas(
         RunningCount(order, out), schema, "Append", "None")
@@ -100,7 +102,7 @@ class RotatingDistinct(StatefulProcessor):
 def first_seen_rotating_stream(stream: DataFrame, key: str, value: str, order: Sequence[str],
                                capacity: int = 32768, out: str = "epoch_no") -> DataFrame:
     """Streaming form of the rotating first-seen filter (exact set)."""
-    _use_rocksdb(stream)
+    use_rocksdb(stream)
     value_type = stream.schema[value].dataType.simpleString()
     schema = T.StructType(stream.schema.fields + [T.StructField(out, T.IntegerType())])
     return stream.groupBy(key).transformWithStateInPandas(
@@ -165,7 +167,7 @@ TOP_SPEED_SCHEMA = T.StructType([
 def top_speed_stream(readings: DataFrame, metres: float = 50,
                      lookback_ms: int = 10_000) -> DataFrame:
     """Streaming form of the distance-triggered top-speed report."""
-    _use_rocksdb(readings)
+    use_rocksdb(readings)
     return readings.groupBy("car_id").transformWithStateInPandas(
         TopOnDelta(metres, lookback_ms), TOP_SPEED_SCHEMA, "Append", "None")
 
@@ -208,7 +210,7 @@ def count_window_stream(stream: DataFrame, key: str, value: str, order: Sequence
                         last: str, n: int) -> DataFrame:
     """Sum of ``value`` over each full group of ``n`` rows per key, with the
     group's number and its last row's ``last`` column."""
-    _use_rocksdb(stream)
+    use_rocksdb(stream)
     schema = T.StructType([T.StructField("key", stream.schema[key].dataType),
                            T.StructField("group_no", T.LongType()),
                            T.StructField("total", T.LongType()),
@@ -253,7 +255,7 @@ class BetweenMarkers(StatefulProcessor):
 def between_markers_stream(stream: DataFrame, key: str, value: str, order: Sequence[str],
                            marker: str, stamp: str) -> DataFrame:
     """Streaming form of the between-markers job; ``marker`` is a boolean column."""
-    _use_rocksdb(stream)
+    use_rocksdb(stream)
     schema = T.StructType([T.StructField("key", stream.schema[key].dataType),
                            T.StructField("marker_stamp", T.LongType()),
                            T.StructField("marker_value", T.LongType()),
@@ -312,7 +314,7 @@ def volume_every_n_stream(trades: DataFrame, n: int = 10, size_s: int = 60,
     ``final``, one result per window when the watermark passes its end."""
     from pyspark.sql import functions as F
     from streamlens.functions.time import floor_micros, micros_to_ts
-    _use_rocksdb(trades)
+    use_rocksdb(trades)
     timed = (trades.withWatermark("trade_ts", delay)
                    .withColumn("window_start",
                                micros_to_ts(floor_micros(F.col("trade_ts"), size_s * 1_000_000))))
@@ -349,7 +351,7 @@ def first_seen_ordered_stream(stream: DataFrame, keys: Sequence[str], order: Seq
     """Streaming distinct on ``keys`` emitting each key's first row by
     ``order`` (the batch first-seen result when order never goes backwards
     between micro-batches)."""
-    _use_rocksdb(stream)
+    use_rocksdb(stream)
     return stream.groupBy(*keys).transformWithStateInPandas(
         FirstSeen(order, ttl_ms), stream.schema, "Append", "None")
 
@@ -405,7 +407,7 @@ def recent_buffer_stream(readings: DataFrame, tick_ms: int = 100, keep_ms: int =
                          delay: str = "0 seconds") -> DataFrame:
     """Streaming form of the rolling buffer report, driven by event time."""
     from pyspark.sql import functions as F
-    _use_rocksdb(readings)
+    use_rocksdb(readings)
     timed = readings.withColumn("_ts", F.timestamp_millis("epoch_ms")).withWatermark("_ts", delay)
     return timed.groupBy("car_id").transformWithStateInPandas(
         RecentBuffer(tick_ms, keep_ms), RECENT_SCHEMA, "Append", "EventTime")
@@ -462,7 +464,7 @@ def chunk_by_count_or_time_stream(stream: DataFrame, key: str, value: str,
                                   order: Sequence[str], n: int, size_ms: int) -> DataFrame:
     """Chunks of ``n`` rows per key, the remainder flushed at the end of the
     processing-time window in which it began (``reason`` says which)."""
-    _use_rocksdb(stream)
+    use_rocksdb(stream)
     schema = T.StructType([T.StructField("key", stream.schema[key].dataType),
                            T.StructField("chunk_no", T.LongType()),
                            T.StructField("row_count", T.LongType()),

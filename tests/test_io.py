@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from streamlens.plans import pages
 from streamlens.sinks.cells import write_mutations, write_puts
 from streamlens.sinks.external import enrich_async, write_concurrent
-from streamlens.sources.delimited import decode_protobuf, ingest_delimited
+from streamlens.sources.delimited import ingest_delimited
 from streamlens.sources.market import TRADE_SCHEMA, ingest_trades, read_lines, read_trade_csv
 from streamlens.streaming.logs import run_log_ingest_stream
 from streamlens.streaming.pages import fan_out_page_views
@@ -135,29 +135,6 @@ def test_fan_out_writes_both_sinks(spark, sf, scratch):
         pages.page_views_to_cells(spark, sf).count()
 
 
-def test_protobuf_fallback_decodes_and_skips_bad(spark, scratch):
-    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
-    fdp = descriptor_pb2.FileDescriptorProto(name="pv.proto", package="t", syntax="proto3")
-    msg = fdp.message_type.add(name="PageView")
-    for i, (name, typ) in enumerate([("event_id", 9), ("app_key", 3), ("nginx_time_ms", 3)], 1):
-        msg.field.add(name=name, number=i, type=typ, label=1)
-    path = os.path.join(scratch, "pv.desc")
-    with open(path, "wb") as fh:
-        fh.write(descriptor_pb2.FileDescriptorSet(file=[fdp]).SerializeToString())
-    pool = descriptor_pool.DescriptorPool()
-    pool.Add(fdp)
-    cls = message_factory.GetMessageClass(pool.FindMessageTypeByName("t.PageView"))
-    good = cls(event_id="e1", app_key=7, nginx_time_ms=123).SerializeToString()
-    # A deliberately corrupted message, made up for the test.
-    rows = [Row(value=bytearray(good)), Row(value=bytearray(b"\xff\xff\xff"))]
-    msgs = spark.createDataFrame(rows, "value binary")
-    schema = T.StructType([T.StructField("event_id", T.StringType()),
-                           T.StructField("app_key", T.LongType()),
-                           T.StructField("nginx_time_ms", T.LongType())])
-    out = decode_protobuf(msgs, path, "t.PageView", schema).collect()
-    assert [tuple(r) for r in out] == [("e1", 7, 123)]
-
-
 def test_command_line_runs_a_job(spark, sf_small, scratch):
     from streamlens.__main__ import jobs, main
     assert {"hot_items", "log_metrics", "fund_flow", "keyed_upsert"} <= set(jobs())

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from streamlens.plans import cells, clicks, logs, pages, words
+from streamlens.sinks.hours import add_to_hours, read_hours
 from streamlens.streaming.jobs import (counter_totals_stream, first_seen_so_far,
-                                       hot_items_so_far, hot_items_stream, run_resumable,
+                                       hot_items_so_far, hot_items_stream, ranked_windows, run_resumable,
                                        stage_first_seen, window_join_stream,
                                        windowed_counts_stream)
 from streamlens.streaming.logs import latest_metrics, run_log_metrics_stream
-from streamlens.streaming.pages import decodable, load_cells_stream, load_page_views_stream
+from streamlens.streaming.pages import (decodable, ingest_page_views_stream, load_cells_stream,
+                                        load_page_views_stream)
 from tests.conftest import data_dir
 from tests.oracle import rows_of, spark_pdf
 
@@ -47,22 +49,39 @@ def split_in_arrival_order(spark, table, folder, parts=4):
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/part*")
 
 
+def stop_after_a_batch(query):
+    while query.isActive and not query.lastProgress:
+        time.sleep(0.1)
+    assert query.exception() is None
+    query.stop()
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_hot_items_appear_when_complete_and_equal_the_batch_job(spark, scratch, scale):
+    tables = data_dir(scale)
+    clicked = split_in_arrival_order(spark, f"{tables}/user_behavior.parquet", scratch + "/in")
+    start = lambda trigger: hot_items_stream(spark, clicked, scratch + "/hot", scratch + "/ck", trigger=trigger)
+    wanted = clicks.hot_items(spark, tables)
+    stop_after_a_batch(start({"processingTime": "0 seconds"}))
+    assert 0 < ranked_windows(spark, scratch + "/hot").count() < wanted.count()
+    start(None).awaitTermination()
+    assert rows_of(spark_pdf(hot_items_so_far(spark, scratch + "/hot").select(*wanted.columns))) == rows_of(spark_pdf(wanted))
+    # Late clicks have changed windows that were ranked before; only the last hour is still open.
+    latest = wanted.agg(F.max(F.unix_seconds("window_end"))).first()[0] - clicks.WINDOW_S - 300
+    complete = wanted.where(F.unix_seconds("window_end") <= latest)
+    got = ranked_windows(spark, scratch + "/hot").select(*wanted.columns)
+    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(complete)) and complete.count() > 0.9 * wanted.count() - 36
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_click_streams_resume_and_equal_their_batch_jobs(spark, scratch, scale):
+def test_first_seen_stream_resumes_and_equals_its_batch_job(spark, scratch, scale):
     tables = data_dir(scale)
     clicked = split_in_arrival_order(spark, f"{tables}/user_behavior.parquet", scratch + "/in")
-    for trigger in ({"processingTime": "0 seconds"}, None):
-        for q in (hot_items_stream(clicked, scratch + "/hot", scratch + "/c1", trigger),
-                  stage_first_seen(clicked, scratch + "/first", scratch + "/c2", trigger)):
-            if trigger:
-                while not q.lastProgress:
-                    time.sleep(0.1)
-                q.stop()
-            else:
-                q.awaitTermination()
-    for got, wanted in ((hot_items_so_far(spark, scratch + "/hot"), clicks.hot_items(spark, tables)),
-                        (first_seen_so_far(spark, scratch + "/first"), clicks.first_seen_items(spark, tables))):
-        assert rows_of(spark_pdf(got.select(*wanted.columns))) == rows_of(spark_pdf(wanted))
+    stop_after_a_batch(stage_first_seen(clicked, scratch + "/first", scratch + "/ck", {"processingTime": "0 seconds"}))
+    stage_first_seen(clicked, scratch + "/first", scratch + "/ck").awaitTermination()
+    wanted = clicks.first_seen_items(spark, tables)
+    got = first_seen_so_far(spark, scratch + "/first").select(*wanted.columns)
+    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(wanted))
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -70,7 +89,7 @@ def test_page_view_streams_equal_their_batch_jobs(spark, scratch, scale):
     tables = data_dir(scale)
     viewed = split_in_arrival_order(spark, f"{tables}/page_views.parquet", scratch + "/in")
     load_page_views_stream(spark, viewed, scratch + "/table", scratch + "/c1").awaitTermination()
-    load_cells_stream(spark, viewed, scratch + "/cells", scratch + "/c2").awaitTermination()
+    load_cells_stream(viewed, scratch + "/cells", scratch + "/c2", forget_after="9 days").awaitTermination()
     source = decodable(spark.read.parquet(f"{tables}/page_views.parquet"))
     events = spark.read.parquet(scratch + "/table")
     assert events.count() == events.select("event_id").distinct().count() == source.select("event_id").distinct().count()
@@ -78,6 +97,32 @@ def test_page_view_streams_equal_their_batch_jobs(spark, scratch, scale):
     assert rows_of(spark_pdf(spark.read.parquet(scratch + "/cells").select(*wanted.columns))) == rows_of(spark_pdf(wanted))
 
 
+def test_cells_stream_replaces_a_half_written_batch(spark, sf, scratch):
+    viewed = split_in_arrival_order(spark, f"{sf}/page_views.parquet", scratch + "/in")
+    stop_after_a_batch(load_cells_stream(viewed, scratch + "/cells", scratch + "/ck", {"processingTime": "0 seconds"}))
+    done = max(int(n.removeprefix("batch=")) for n in os.listdir(scratch + "/cells"))
+    # A crash in the batch after that: some of its cells are there, the marker of a finished write is not.
+    wanted = pages.page_view_cells(decodable(spark.read.parquet(f"{sf}/page_views.parquet")))
+    written = spark.read.parquet(scratch + "/cells").select("row_key")
+    half = f"{scratch}/cells/batch={done + 1:012d}"
+    wanted.join(written, "row_key", "left_anti").limit(100).select(*wanted.columns).write.parquet(half)
+    os.rename(f"{half}/_SUCCESS", f"{scratch}/marker")
+    load_cells_stream(viewed, scratch + "/cells", scratch + "/ck").awaitTermination()
+    got = spark.read.parquet(scratch + "/cells").select(*wanted.columns)
+    assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(wanted))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_page_view_message_stream_resumes_and_equals_its_batch_jobs(spark, scratch, scale):
+    tables = data_dir(scale)
+    messages = split_in_arrival_order(spark, f"{tables}/page_view_messages.parquet", scratch + "/in")
+    stop_after_a_batch(ingest_page_views_stream(messages, scratch + "/out", scratch + "/ck", {"processingTime": "0 seconds"}))
+    ingest_page_views_stream(messages, scratch + "/out", scratch + "/ck").awaitTermination()
+    for side, wanted in (("views", pages.page_view_ingest(spark, tables)), ("quarantine", pages.page_view_quarantine(spark, tables))):
+        got = spark.read.parquet(f"{scratch}/out/{side}").select(*wanted.columns)
+        assert wanted.count() > 0 and rows_of(spark_pdf(got)) == rows_of(spark_pdf(wanted))
+
+
 def _ticks(spark, folder, side, secs, closing=False):
     t0 = dt.datetime(2026, 3, 2, 13, 0, 0)
     rows = [(1, i, t0 + dt.timedelta(seconds=s)) for i, s in enumerate(secs)]
@@ -157,18 +202,39 @@ def test_counter_stream_replay_adds_nothing(spark, sf, scratch):
     assert rows_of(spark_pdf(final)) == rows_of(spark_pdf(cells.cell_counters(spark, sf)))
 
 
-def test_log_metrics_stream_equals_batch(spark, sf, scratch):
-    src = spark.read.parquet(os.path.join(sf, "log_messages.parquet"))
-    split_into_files(src, "msg_offset", scratch + "/in")
-    stream = spark.readStream.schema(src.schema).option("maxFilesPerTrigger", 1) \
-        .parquet(scratch + "/in/part*")
-    q = run_log_metrics_stream(spark, stream, os.path.join(sf, "rule_docs.parquet"),
-                               scratch + "/out", scratch + "/ck")
-    q.awaitTermination()
+def test_log_metrics_stream_takes_new_rules_after_a_stop(spark, sf, scratch):
+    messages = spark.read.parquet(f"{sf}/log_messages.parquet")
+    rules = spark.read.parquet(f"{sf}/rule_docs.parquet")
+    middle = messages.select(F.unix_micros("msg_ts").alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    early = F.unix_micros("msg_ts") <= middle
+    known = F.unix_micros("fetched_at") <= middle
+    stream = spark.readStream.schema(messages.schema).parquet(scratch + "/in/*")
+
+    def run():
+        run_log_metrics_stream(spark, stream, scratch + "/rules", scratch + "/out", scratch + "/ck").awaitTermination()
+
+    messages.where(early).write.parquet(scratch + "/in/0")
+    rules.where(known).write.parquet(scratch + "/rules")
+    run()
+    messages.where(~early).write.parquet(scratch + "/in/1")
+    rules.where(~known).write.mode("append").parquet(scratch + "/rules")
+    assert rules.where(~known).count() > 0
+    run()
     got = latest_metrics(spark, scratch + "/out").select(*logs.PERIOD_COLUMNS)
     assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(logs.log_metrics(spark, sf)))
-    published = spark.read.parquet(scratch + "/out/messages")
-    assert published.count() >= got.count()
+    assert spark.read.parquet(scratch + "/out/messages").count() >= got.count()
+
+
+def test_a_batch_reads_only_its_hours(spark, scratch):
+    like = spark.sql("select timestamp_seconds(0) ts, 1L n")
+    for batch, hours in enumerate([(1, 2), (2, 3), (2, 3)]):
+        add_to_hours(spark.createDataFrame([(dt.datetime(1970, 1, 1, h), batch) for h in hours], like.schema), "ts", scratch + "/h", batch)
+    # A batch that runs again replaces its own part alone.
+    add_to_hours(spark.createDataFrame([(dt.datetime(1970, 1, 1, 2), 50)], like.schema), "ts", scratch + "/h", 1)
+    read = read_hours(spark, scratch + "/h", [[2], range(7, 10**12)], like)
+    assert sorted(r.n for r in read.collect()) == [0, 2, 50]
+    assert all("hour=2" in f for f in read.inputFiles())
+    assert read_hours(spark, scratch + "/none", [[2]], like).count() == 0
 
 
 def test_warehouse_stream_inserts_each_event_once(spark, sf, scratch):
