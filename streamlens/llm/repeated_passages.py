@@ -80,12 +80,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """
     texts_to_python(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = Workspace(docs.sparkSession, "repeated-passages").keep(
+    work = Workspace(docs.sparkSession, "repeated-passages")
+    found = work.keep(
         docs.where("doc_id is not null and text is not null").mapInPandas(
             tidy(_listed), "run long, doc_id long, first int, last int, again boolean"), "runs")
     repeated = (found.groupBy("run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("latest"),
                                          F.max("again").alias("twice"))
                 .where("owner < latest or twice").select("run", "owner"))
+    # Read back, the two sides meet in a join of their own, in which Spark splits a very common passage.
+    repeated = work.keep(repeated, "repeated")
     return (found.join(repeated, "run").where("doc_id > owner or again").groupBy("doc_id")
             .agg(F.collect_set(F.struct(F.col("first").alias("a"), F.col("last").alias("b"))).alias("removed")))
 
