@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
-from streamlens.operators.sequences import keyed_prefix
 
 _US = 1_000_000
 
@@ -69,20 +68,31 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int) -> DataFra
 
     Returns keys, ``session_start`` (first row), ``session_end`` (last row +
     gap), ``first_ts``, ``last_ts``, ``row_count`` and ``cumulative_count``,
-    the running total of rows over the key's sessions so far.
+    the running total of rows over the key's sessions so far.  Sessions are
+    first found within each hour of a key; then those that go on in the next
+    hour are joined.  So one task sees a key's sessions, never all its rows.
     """
-    gap = f"{gap_s} seconds"
-    per = (df.groupBy(*keys, F.session_window(F.col(ts), gap).alias("_s"))
-             .agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
-                  F.count(F.lit(1)).alias("row_count")))
-    day_block = F.floor(F.unix_seconds("first_ts") / 86400)
-    running = keyed_prefix(per, keys, ["first_ts"], day_block, F.col("row_count"), "sum", True,
-                           "cumulative_count")
-    return running.select(
-        *keys,
-        F.col("first_ts").alias("session_start"),
-        (F.col("last_ts") + F.expr(f"INTERVAL {gap_s} SECONDS")).alias("session_end"),
-        "first_ts", "last_ts", "row_count", "cumulative_count")
+    gap = F.expr(f"INTERVAL {gap_s} SECONDS")
+    keys, at = list(keys), F.col("last_ts")
+    hour = F.floor(F.unix_seconds("last_ts") / 3600)
+    moments = df.groupBy(*keys, F.col(ts).alias("last_ts")).agg(F.count(F.lit(1)).alias("row_count"))
+    in_hour = _begun(moments.withColumn("_hour", hour), [*keys, "_hour"], at, at, gap)
+    parts = in_hour.groupBy(*keys, "_hour", "first_ts").agg(F.max("last_ts").alias("last_ts"),
+                                                            F.sum("row_count").alias("row_count"))
+    so_far = Window.partitionBy(*keys).orderBy("last_ts")
+    joined = _begun(parts.withColumn("cumulative_count", F.sum("row_count").over(so_far)), keys, F.col("first_ts"), at, gap)
+    whole = joined.groupBy(*keys, "first_ts").agg(F.max("last_ts").alias("last_ts"), F.sum("row_count").alias("row_count"),
+                                                  F.max("cumulative_count").alias("cumulative_count"))
+    return whole.select(*keys, F.col("first_ts").alias("session_start"), (at + gap).alias("session_end"),
+                        "first_ts", "last_ts", "row_count", "cumulative_count")
+
+
+def _begun(spans: DataFrame, keys: Sequence[str], start: Column, end: Column, gap: Column) -> DataFrame:
+    """``first_ts``: where the run of spans at most ``gap`` apart began, per key."""
+    order = Window.partitionBy(*keys).orderBy(end)
+    before = F.lag(end).over(order)
+    begins = spans.withColumn("_begin", F.when(before.isNull() | (start > before + gap), start))
+    return begins.withColumn("first_ts", F.max("_begin").over(order)).drop("_begin")
 
 
 def with_arrival_time(df: DataFrame, column: str | None = None, name: str = "arrival_ts") -> DataFrame:

@@ -23,14 +23,15 @@ def top_speed_reports(cars: DataFrame, metres: float = 50, lookback_ms: int = 10
     """Each time a car has gone more than ``metres`` since its last report,
     its fastest reading of the last ``lookback_ms`` (earliest on ties).
 
-    Only the anchor chain is sequential per car, and it reads three narrow
-    columns.  The fastest reading of each report's range is a band join on
+    The triggers are found in hours of each car (see ``operators.triggers``).
+    The fastest reading of each report's range is a band join on
     ``lookback_ms`` time blocks: a trigger meets the readings of its own and
     the previous block, so the work spreads over every block of every car.
     """
     moving = cars.where(F.col("speed").isNotNull())
     narrow = moving.select("car_id", "epoch_ms", "distance")
-    fired = delta_trigger_rows(narrow, "car_id", ORDER, "distance", metres)
+    fired = delta_trigger_rows(narrow, "car_id", ORDER, "distance", metres,
+                               F.floor(F.col("epoch_ms") / 3_600_000))
     block = F.floor(F.col("epoch_ms") / lookback_ms)
     triggers = fired.select("car_id", F.col("epoch_ms").alias("report_epoch_ms"),
                             F.col("distance").alias("_trigger_distance"),

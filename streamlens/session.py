@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +52,17 @@ def work_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/streamlens/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once below the shared root and read back.
+
+    For rows that several later steps read: they are computed once, and a lost
+    executor costs the reading of its part, not the work before it.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(sf_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of one Parquet file per table."""
     return os.path.join(sf_dir, f"{name}.parquet")

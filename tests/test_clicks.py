@@ -56,3 +56,12 @@ def test_click_csv_round_trip(spark, scratch):
        .option("ignoreTrailingWhiteSpace", False).csv(scratch + "/clicks"))
     back = read_click_log(spark, scratch + "/clicks")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_sessions_go_on_over_the_hour(spark):
+    from streamlens.operators.windows import sessions
+    times = [3590, 3596, 3602, 3602, 3608, 7199, 7205, 7212]
+    df = spark.createDataFrame([(None, t) for t in times], "k long, t long").selectExpr("k", "timestamp_seconds(t) AS ts")
+    out = sessions(df, ["k"], "ts", 6).orderBy("session_start").collect()
+    assert [(r.first_ts.timestamp(), r.last_ts.timestamp(), r.row_count, r.cumulative_count) for r in out] == \
+        [(3590, 3608, 5, 5), (7199, 7205, 2, 7), (7212, 7212, 1, 8)]
