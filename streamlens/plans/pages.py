@@ -182,3 +182,41 @@ def app_retention_of(views: DataFrame) -> DataFrame:
 def app_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Retention report of the page views: who comes back, by app and first day of use."""
     return app_retention_of(read_table(spark, sf_dir, "page_views").select("app_key", "uid", "nginx_time_ms"))
+
+
+def usage_of(views: DataFrame) -> DataFrame:
+    """Views and users per local day, then also by app, channel and version, with subtotals at each level.
+
+    Events are first counted by user, so only these counts are copied to the
+    four levels, and a user is counted once in each group.
+    """
+    groups = ["app_key", "channel", "app_version"]
+    day = F.date_from_unix_date(F.floor((F.col("nginx_time_ms") + LOCAL_OFFSET_MS) / DAY_MS).cast("int"))
+    events = views.select("event_id", "nginx_time_ms", *groups, "uid").dropDuplicates(["event_id"])
+    users = events.groupBy(day.alias("local_date"), *groups, "uid").agg(F.count(F.lit(1)).alias("n"))
+    levels = F.array(*[F.struct(F.lit(level).alias("level"), *[
+        (F.col(c) if i < level else F.lit(None).cast(dict(users.dtypes)[c])).alias(c) for i, c in enumerate(groups)])
+        for level in range(len(groups) + 1)])
+    keys = ["level", "local_date", *groups]
+    return (users.select("local_date", "uid", "n", F.inline(levels)).groupBy(*keys, "uid").agg(F.sum("n").alias("n"))
+                 .groupBy(*keys).agg(F.sum("n").alias("view_count"), F.count("uid").alias("user_count")))
+
+
+def usage_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily usage report of the page views with subtotals at every level."""
+    return usage_of(read_table(spark, sf_dir, "page_views"))
+
+
+def cell_faults(expected: DataFrame, held: DataFrame) -> DataFrame:
+    """Cells that a store lacks, holds without reason, or holds with another value."""
+    cell = ["row_key", "family", "qualifier"]
+    both = (expected.select(*cell, F.col("value").alias("expected_value"), F.lit(True).alias("_due"))
+                    .join(held.select(*cell, F.col("value").alias("stored_value"), F.lit(True).alias("_held")), cell, "full"))
+    fault = (F.when(F.col("_held").isNull(), "missing").when(F.col("_due").isNull(), "surplus")
+              .when(~F.col("expected_value").eqNullSafe(F.col("stored_value")), "different"))
+    return both.withColumn("fault", fault).where("fault is not null").select(*cell, "fault", "expected_value", "stored_value")
+
+
+def cells_load_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every fault of a finished load of page views into the wide-column store."""
+    return cell_faults(page_views_to_cells(spark, sf_dir), read_table(spark, sf_dir, "stored_cells"))

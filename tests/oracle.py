@@ -14,7 +14,7 @@ import pandas as pd
 
 TABLES = ["user_behavior", "log_messages", "rule_docs", "trades", "quote_lines",
           "car_readings", "page_views", "kv_rows", "kv_changes", "cell_mutations",
-          "lineitem", "documents", "car_lines"]
+          "lineitem", "documents", "car_lines", "busy_log_messages", "app_starts", "stored_cells"]
 
 
 def canon(x):

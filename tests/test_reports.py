@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from streamlens.plans import cars, clicks, keyed, logs, market, pages
+from streamlens.plans import cars, clicks, identities, keyed, logs, market, pages
 from streamlens.plans.sql import statement
 from streamlens.sources.cars import ingest_car_lines
 from streamlens.sources.clicks import CLICK_SCHEMA
@@ -18,6 +18,11 @@ SQL_CHECKED = {
     "trade_slippage": market.trade_slippage,
     "keyed_history": keyed.keyed_history,
     "car_feed_ingest": cars.car_feed_ingest,
+    "usage_report": pages.usage_report,
+    "cells_load_audit": pages.cells_load_audit,
+    "abandoned_baskets": clicks.abandoned_baskets,
+    "error_incidents": logs.error_incidents,
+    "person_identities": identities.person_identities,
 }
 
 
@@ -55,3 +60,12 @@ def test_car_lines_are_kept_once(spark):
     good, bad = ingest_car_lines(spark.createDataFrame(list(enumerate(lines)), "line_no long, line string"))
     assert sorted(map(tuple, good.collect())) == [(0, 1, 50, 1500.0, 7), (1, 1, 50, 2.0, 7)]
     assert sorted(r.line_no for r in bad.collect()) == list(range(2, len(lines)))
+
+
+def test_long_chains_of_devices_are_one_person(spark):
+    # Made-up starts: a chain of shared devices in either order of time, a pair apart, and one without identifiers.
+    chain = [(i, f"u{i // 2}", f"m{(i + 1) // 2}") for i in range(40)]
+    rows = chain + [(90 - i, f"w{i // 2}", f"n{(i + 1) // 2}") for i in range(40)] + [(95, "m1", None), (96, "", None)]
+    starts = spark.createDataFrame(rows, "start_id long, uid string, mac string")
+    found = {(r.id_type, r.id_value): r.person_id for r in identities.persons_of(starts, ("uid", "mac")).collect()}
+    assert found == {("uid", "m1"): 95} | {(t, v): 0 if v[0] in "um" else 51 for _, u, m in rows[:80] for t, v in (("uid", u), ("mac", m))}
