@@ -7,6 +7,8 @@ a feed is ``idx, seq``.  Money ratios are exact decimals rounded half-up.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,7 +20,7 @@ from streamlens.operators.joins import window_cogroup, window_join, with_window_
 from streamlens.operators.ranking import max_row_by
 from streamlens.operators.sequences import global_ordinal, keyed_prefix
 from streamlens.operators.windows import tumble
-from streamlens.session import read_table, work_dir
+from streamlens.session import read_table, stored, work_dir
 from streamlens.sources.market import TRADE_COLUMNS, ingest_quotes, ingest_trades, parse_trades
 
 ARRIVAL = ["idx", "seq"]
@@ -343,3 +345,77 @@ def slippage_of(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 def trade_slippage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Execution report: trades against the latest quote before each of them."""
     return slippage_of(load_trades(spark, sf_dir), load_quotes(spark, sf_dir))
+
+
+TICK_S = 300
+#: The ticks of a day, in seconds: every five minutes in which the exchange was open before.
+SESSIONS = ((34_500, 41_400), (47_100, 54_000))
+
+
+def tick_returns(trades: DataFrame) -> DataFrame:
+    """Each code's return over the five minutes before every tick: ``code``, ``tick`` (epoch seconds), ``ret``.
+
+    A slot's last trade is the price from the slot's end until the next slot
+    with a trade, within the day.
+    """
+    dealt = trades.where((F.col("price") > 0) & ~F.col("function_code").eqNullSafe("C"))
+    end = (F.floor(F.unix_seconds("trade_ts") / TICK_S) + 1) * TICK_S
+    day = F.floor(F.unix_seconds("trade_ts") / 86_400) * 86_400
+    slots = dealt.groupBy("code", day.alias("day"), end.alias("since")).agg(
+        F.max_by("price", F.struct("trade_ts", "idx", "seq")).alias("price"))
+    in_day = Window.partitionBy("code", "day").orderBy("since")
+    close = F.greatest(F.col("since"), F.col("day") + SESSIONS[-1][1])
+    until = F.coalesce(F.lead("since").over(in_day) - TICK_S, close)
+    priced = slots.withColumn("until", until).select(
+        "code", "day", "price", F.explode(F.sequence("since", "until", F.lit(TICK_S).cast("long"))).alias("tick"))
+    before = F.lag("price").over(Window.partitionBy("code", "day").orderBy("tick"))
+    at = F.col("tick") - F.col("day")
+    is_tick = at.between(*SESSIONS[0]) | at.between(*SESSIONS[1])
+    return priced.withColumn("ret", F.col("price") / before - 1).where(is_tick & F.col("ret").isNotNull()).select(
+        "code", "tick", "ret")
+
+
+def pair_correlations(returns: DataFrame, codes_per_block: int = 200) -> DataFrame:
+    """Pearson correlation of every two codes over the ticks at which both have a return.
+
+    Codes are dealt into blocks, and each two blocks meet in one task as
+    matrices, so a return is sent once per block and not once per other code.
+    """
+    blocks = -(-returns.select("code").distinct().count() // codes_per_block) or 1
+    block = F.pmod(F.xxhash64("code"), F.lit(blocks))
+    met = returns.withColumn("block", block).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))))
+    pairs = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def correlate(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        low, high = pdf["low"].iloc[0], pdf["high"].iloc[0]
+        table = pdf.pivot(index="tick", columns="code", values="ret").sort_index(axis=1)
+        codes, values = table.columns.to_numpy(), table.to_numpy()
+        home = pdf.drop_duplicates("code").set_index("code")["block"].reindex(codes).to_numpy()
+        for i, code in enumerate(codes):
+            partner = (codes > code) & (home == (high if home[i] == low else low))
+            others, own = values[:, partner], values[:, i:i + 1]
+            both = ~np.isnan(own) & ~np.isnan(others)
+            ticks = both.sum(axis=0)
+            enough = ticks >= 2
+            both, others, ticks = both[:, enough], others[:, enough], ticks[enough]
+            if not len(ticks):
+                continue
+            x, y = np.where(both, own, np.nan), np.where(both, others, np.nan)
+            moves = (np.nanmax(x, axis=0) > np.nanmin(x, axis=0)) & (np.nanmax(y, axis=0) > np.nanmin(y, axis=0))
+            x, y = x - np.nanmean(x, axis=0), y - np.nanmean(y, axis=0)
+            with np.errstate(invalid="ignore", divide="ignore"):
+                r = np.nansum(x * y, axis=0) / np.sqrt(np.nansum(x * x, axis=0) * np.nansum(y * y, axis=0))
+            found.append(pd.DataFrame({"code_a": code, "code_b": codes[partner][enough], "tick_count": ticks,
+                                       "correlation": np.where(moves, r, np.nan)}))
+        return pd.concat(found) if found else pd.DataFrame(columns=["code_a", "code_b", "tick_count", "correlation"])
+
+    out = pairs.groupBy("low", "high").applyInPandas(
+        correlate, "code_a long, code_b long, tick_count long, correlation double")
+    return out.withColumn("correlation", F.nanvl("correlation", F.lit(None).cast("double")))
+
+
+def return_correlations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Risk report: how closely each two codes move together."""
+    return pair_correlations(stored(tick_returns(load_trades(spark, sf_dir)), "tick_returns"))

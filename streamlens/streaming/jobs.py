@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
 from streamlens.operators.ranking import top_n
-from streamlens.plans.clicks import WINDOW_S, first_seen_items_of, item_window_counts
+from streamlens.plans.clicks import WINDOW_S, abandoned_of, basket_events, first_seen_items_of, item_window_counts
 from streamlens.sinks.hours import add_to_hours, read_hours, touched_hours
 from streamlens.sinks.once import write_once
 
@@ -117,6 +117,21 @@ def first_seen_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
     return first_seen_items_of(spark.read.parquet(out_dir))
 
 
+def stage_baskets(clicks: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Keep what basket reminders need of each batch: basket and purchase times, and the newest second."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        write_once(basket_events(batch), f"{out_dir}/events/batch={batch_id:012d}")
+        write_once(batch.agg(F.max("epoch_s").alias("latest")), f"{out_dir}/clock/batch={batch_id:012d}")
+
+    return run_resumable(clicks, step, checkpoint, trigger)
+
+
+def abandoned_so_far(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Reminders due by the newest click; purchases that came late still cancel theirs."""
+    latest = spark.read.parquet(f"{out_dir}/clock").agg(F.max("latest")).first()[0]
+    return abandoned_of(spark.read.parquet(f"{out_dir}/events").drop("batch").distinct(), latest)
+
+
 def window_join_stream(left: DataFrame, right: DataFrame, keys: Sequence[str], size_s: float,
                        left_ts: str, right_ts: str, how: str = "inner",
                        delay: str = "0 seconds") -> DataFrame:

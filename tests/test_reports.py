@@ -18,6 +18,7 @@ SQL_CHECKED = {
     "trade_slippage": market.trade_slippage,
     "keyed_history": keyed.keyed_history,
     "car_feed_ingest": cars.car_feed_ingest,
+    "return_correlations": market.return_correlations,
     "usage_report": pages.usage_report,
     "cells_load_audit": pages.cells_load_audit,
     "abandoned_baskets": clicks.abandoned_baskets,
@@ -69,3 +70,13 @@ def test_long_chains_of_devices_are_one_person(spark):
     starts = spark.createDataFrame(rows, "start_id long, uid string, mac string")
     found = {(r.id_type, r.id_value): r.person_id for r in identities.persons_of(starts, ("uid", "mac")).collect()}
     assert found == {("uid", "m1"): 95} | {(t, v): 0 if v[0] in "um" else 51 for _, u, m in rows[:80] for t, v in (("uid", u), ("mac", m))}
+
+
+def test_correlations_do_not_depend_on_blocks(spark):
+    # Made-up returns of five codes with holes; one code never moves.
+    rows = [(c, t, 0.5 if c == 4 else ((c * 7 + 3) * (t + 1) * (t + c) % 11) / 10) for c in range(5) for t in range(9) if (c + t) % 4]
+    returns = spark.createDataFrame(rows, "code long, tick long, ret double")
+    whole, parts = (sorted((r.code_a, r.code_b, r.tick_count, r.correlation and round(r.correlation, 9))
+                           for r in market.pair_correlations(returns, size).collect()) for size in (200, 2))
+    assert whole == parts and len(whole) == 10
+    assert all((r[3] is None) == (r[1] == 4) for r in whole)

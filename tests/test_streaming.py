@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from streamlens.plans import cells, clicks, logs, pages, words
 from streamlens.sinks.hours import add_to_hours, read_hours
-from streamlens.streaming.jobs import (counter_totals_stream, first_seen_so_far,
+from streamlens.streaming.jobs import (abandoned_so_far, counter_totals_stream, first_seen_so_far,
                                        hot_items_so_far, hot_items_stream, ranked_windows, run_resumable,
-                                       stage_first_seen, window_join_stream,
+                                       stage_baskets, stage_first_seen, window_join_stream,
                                        windowed_counts_stream)
 from streamlens.streaming.logs import latest_metrics, run_log_metrics_stream
 from streamlens.streaming.pages import (decodable, ingest_page_views_stream, load_cells_stream,
@@ -84,6 +84,17 @@ def test_first_seen_stream_resumes_and_equals_its_batch_job(spark, scratch, scal
     assert rows_of(spark_pdf(got)) == rows_of(spark_pdf(wanted))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_basket_reminders_resume_and_equal_their_batch_job(spark, scratch, scale):
+    tables = data_dir(scale)
+    clicked = split_in_arrival_order(spark, f"{tables}/user_behavior.parquet", scratch + "/in")
+    stop_after_a_batch(stage_baskets(clicked, scratch + "/out", scratch + "/ck", {"processingTime": "0 seconds"}))
+    stage_baskets(clicked, scratch + "/out", scratch + "/ck").awaitTermination()
+    wanted = clicks.abandoned_baskets(spark, tables)
+    assert wanted.count() > 0
+    assert rows_of(spark_pdf(abandoned_so_far(spark, scratch + "/out"))) == rows_of(spark_pdf(wanted))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_page_view_streams_equal_their_batch_jobs(spark, scratch, scale):
     tables = data_dir(scale)
