@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from streamlens.operators.lateness import lateness_labels
 from streamlens.operators.rules import attach_rules, match_rules, minute_metrics, period_rollup
 from streamlens.plans import logs
+from streamlens.plans.logs import late_updates_of
 from streamlens.plans.sql import statement
+from streamlens.sources.logs import ingest_logs
 from tests.oracle import assert_same
 
 SQL_CHECKED = {
@@ -94,7 +96,6 @@ def test_rule_versions_skip_unusable(spark):
 
 def test_ingest_quarantines_each_bad_message(spark, sf):
     from streamlens.session import read_table
-    from streamlens.sources.logs import ingest_logs
     raw = read_table(spark, sf, "log_messages")
     good, bad = ingest_logs(raw)
     assert good.count() + bad.count() == raw.count()
@@ -164,3 +165,24 @@ def test_events_meet_the_version_in_force_by_an_equi_join(spark):
     assert len(rows) == len(expected) and set(rows) == expected
     assert "NestedLoop" not in paired._jdf.queryExecution().toString()
     assert attach_rules(events, rules.limit(0)).count() == 0
+
+
+def test_late_updates_match_a_walk_through_the_log(spark, sf):
+    events = ingest_logs(spark.read.parquet(f"{sf}/busy_log_messages.parquet"))[0]
+    rows = [(r.msg_ts, r.topic_partition, r.msg_offset, round(r.event_ts.timestamp() * 1000))
+            for r in events.select("msg_ts", "topic_partition", "msg_offset", "event_ts").collect()]
+    newest, counts, late = {}, {}, []
+    for arrived, part, offset, at in sorted(rows, key=lambda r: (r[1], r[2])):
+        end, mark = at // 60_000 * 60_000 + 60_000, newest.get(part, 0) - 10_000
+        newest[part] = max(newest.get(part, 0), at)
+        if end - 1 > mark:
+            counts[end] = counts.get(end, 0) + 1
+        elif end - 1 + 120_000 > mark:
+            late.append((arrived, part, offset, end))
+    wanted, revisions = [(end, 0, n, None) for end, n in counts.items()], {}
+    for _, part, offset, end in sorted(late):
+        revisions[end] = revisions.get(end, 0) + 1
+        wanted.append((end, revisions[end], counts.get(end, 0) + revisions[end], offset))
+    got = [(round(r.window_end.timestamp() * 1000), r.revision, r.event_count, r.msg_offset)
+           for r in late_updates_of(events).collect()]
+    assert late and sorted(got, key=str) == sorted(wanted, key=str)
