@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from streamlens.functions.time import floor_micros, micros_to_ts
+from streamlens.session import tasks_for
 
 _US = 1_000_000
 
@@ -71,14 +72,18 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap_s: int) -> DataFra
     the running total of rows over the key's sessions so far.  Sessions are
     first found within each hour of a key; then those that go on in the next
     hour are joined.  So one task sees a key's sessions, never all its rows.
+    The number of tasks follows the number of rows, so their memory does not.
     """
     gap = F.expr(f"INTERVAL {gap_s} SECONDS")
     keys, at = list(keys), F.col("last_ts")
     hour = F.floor(F.unix_seconds("last_ts") / 3600)
-    moments = df.groupBy(*keys, F.col(ts).alias("last_ts")).agg(F.count(F.lit(1)).alias("row_count"))
-    in_hour = _begun(moments.withColumn("_hour", hour), [*keys, "_hour"], at, at, gap)
+    tasks = tasks_for(df)
+    rows = df.select(*keys, F.col(ts).alias("last_ts")).withColumn("_hour", hour).repartition(tasks, *keys, "_hour")
+    moments = rows.groupBy(*keys, "_hour", "last_ts").agg(F.count(F.lit(1)).alias("row_count"))
+    in_hour = _begun(moments, [*keys, "_hour"], at, at, gap)
     parts = in_hour.groupBy(*keys, "_hour", "first_ts").agg(F.max("last_ts").alias("last_ts"),
                                                             F.sum("row_count").alias("row_count"))
+    parts = parts.repartition(tasks, *keys)
     so_far = Window.partitionBy(*keys).orderBy("last_ts")
     joined = _begun(parts.withColumn("cumulative_count", F.sum("row_count").over(so_far)), keys, F.col("first_ts"), at, gap)
     whole = joined.groupBy(*keys, "first_ts").agg(F.max("last_ts").alias("last_ts"), F.sum("row_count").alias("row_count"),

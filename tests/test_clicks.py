@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from streamlens.plans import clicks
 from streamlens.plans.sql import statement
@@ -65,3 +66,12 @@ def test_sessions_go_on_over_the_hour(spark):
     out = sessions(df, ["k"], "ts", 6).orderBy("session_start").collect()
     assert [(r.first_ts.timestamp(), r.last_ts.timestamp(), r.row_count, r.cumulative_count) for r in out] == \
         [(3590, 3608, 5, 5), (7199, 7205, 2, 7), (7212, 7212, 1, 8)]
+
+
+def test_sessions_of_more_rows_take_more_tasks(spark, monkeypatch):
+    from streamlens.operators.windows import sessions
+    monkeypatch.setattr("streamlens.session.TASK_ROWS", 50)
+    df = spark.range(2000).selectExpr("id % 500 AS k", "timestamp_seconds(id * 5) AS ts")
+    tasks = sessions(df, ["k"], "ts", 6).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in tasks) == 2000
+    assert len(tasks) > 30 and max(r["count"] for r in tasks) < 200
