@@ -75,3 +75,40 @@ def test_sessions_of_more_rows_take_more_tasks(spark, monkeypatch):
     tasks = sessions(df, ["k"], "ts", 6).groupBy(F.spark_partition_id()).count().collect()
     assert sum(r["count"] for r in tasks) == 2000
     assert len(tasks) > 30 and max(r["count"] for r in tasks) < 200
+
+
+def lists_between(rows: list[tuple]) -> list[tuple]:
+    """The lists found by a walk through each user's rows, where no value comes first."""
+    out, open_items = [], {}
+    for user, item, _, behavior, at in sorted(rows, key=lambda r: [(v is not None, v) for v in (r[0], r[4], r[1], r[2], r[3])]):
+        items = open_items.setdefault(user, [])
+        if behavior != "buy":
+            items.append(item)
+        elif items:
+            out.append((user, at, item, items, len(items)))
+            open_items[user] = []
+    return sorted((r for r in out if r[0] is not None), key=str)
+
+
+@pytest.mark.parametrize("whole_rows", [0, 30, 1000])
+def test_items_between_purchases_match_a_walk(spark, whole_rows):
+    """Users whole or by the hour; repeated rows, rows without user, category, behaviour or time."""
+    kinds = ["pv", "cart", "buy", None, "pv", "BUY", "pv"]
+    rows = [(None if t % 29 == 0 else t % 3 * (t % 5), t * 7 % 4, t % 2 or None, kinds[t * t % 11 % 7],
+             None if t % 13 == 0 else t * 37 % 50 * 400) for t in range(300)]
+    rows += rows[:60] + [(99, 1, 1, "pv", 5)]
+    got = clicks.items_between_of(spark.createDataFrame(rows, CLICK_SCHEMA), whole_rows).collect()
+    assert sorted(map(tuple, got), key=str) == lists_between(rows)
+    assert clicks.items_between_of(spark.createDataFrame([], CLICK_SCHEMA), whole_rows).count() == 0
+
+
+def test_only_busy_users_are_cut_into_hours(spark, sf, monkeypatch):
+    cut, inner = [], clicks.segments_by_marker
+
+    def counted(rows, keys, order, is_marker, block=None, out="segment"):
+        cut.append(0 if block is None else rows.count())
+        return inner(rows, keys, order, is_marker, block, out)
+
+    monkeypatch.setattr(clicks, "segments_by_marker", counted)
+    assert clicks.items_between_purchases(spark, sf).count() > 0
+    assert sum(cut) == 0
