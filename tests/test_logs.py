@@ -186,3 +186,30 @@ def test_late_updates_match_a_walk_through_the_log(spark, sf):
     got = [(round(r.window_end.timestamp() * 1000), r.revision, r.event_count, r.msg_offset)
            for r in late_updates_of(events).collect()]
     assert late and sorted(got, key=str) == sorted(wanted, key=str)
+
+
+MINUTE_TOTALS = ("rule_id int, dims array<string>, periods array<long>, minute timestamp, key_hash string, rt double, "
+                 "cnt long, success_count long")
+
+
+def test_rollup_goes_on_over_midnight(spark):
+    """Boundaries of the next day, periods over an hour and under a minute, and minutes that are not known."""
+    midnight = dt.datetime(2026, 3, 3)
+    minutes = [midnight + dt.timedelta(minutes=m) for m in (-1500, -61, -60, -59, -2, -1, 0, 1, 58, 1439, 1440)] + [None]
+    periods = [60, 300, 300, 7200, 30]
+    rows = [(1, [d], periods, m, "h", float(i + 1), i + 1, 1) for d in ("a", None) for i, m in enumerate(minutes)]
+    wanted = {}
+    for _, dims, _, minute, _, _, n, _ in rows:
+        for p in {p for p in periods if p >= 60}:
+            for k in range(1, min(p, 3600) // 60 + 1):
+                at = (dims[0], p, minute and minute + dt.timedelta(minutes=k))
+                wanted[at] = wanted.get(at, 0) + n
+    out = period_rollup(spark.createDataFrame(rows, MINUTE_TOTALS)).collect()
+    assert {(r.dims[0], r.period_s, r.window_end): r.cnt for r in out} == wanted and len(out) == len(wanted)
+    assert all(r.rt == r.cnt for r in out)
+
+
+def test_minute_totals_are_dealt_before_they_are_copied(spark):
+    plan = period_rollup(spark.createDataFrame([], MINUTE_TOTALS))._jdf.queryExecution().executedPlan().toString()
+    above, *below = plan.split("Exchange hashpartitioning")
+    assert len(below) == 1 and "sequence(1, " in above
